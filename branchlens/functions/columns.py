@@ -105,6 +105,21 @@ def relative_date_parts(review_date) -> tuple[Column, Column, Column]:
     return t, F.when(matched, n), F.when(matched, unit)
 
 
+def with_relative_date(df, review_date: str, base_ts, out: str):
+    """Add ``out`` = ``normalize_relative_date(review_date, base_ts)`` in staged steps.
+
+    The text parts are computed once in their own projections, so every rule reads
+    plain columns and the generated code stays small.
+    """
+    t, n, unit = relative_date_parts(review_date)
+    staged = df.withColumn("_rd_t", t).withColumn("_rd_n", n).withColumn("_rd_unit", unit).withColumn(
+        "_rd_base", col(base_ts)
+    )
+    return staged.withColumn(
+        out, _relative_date_rule(F.col("_rd_t"), F.col("_rd_n"), F.col("_rd_unit"), F.col("_rd_base"))
+    ).drop("_rd_t", "_rd_n", "_rd_unit", "_rd_base")
+
+
 def is_unparsed_relative_date(review_date) -> Column:
     """True when a non-trivial date text matches no rule and so falls back to the scrape date."""
     t, n, unit = relative_date_parts(review_date)
@@ -120,9 +135,12 @@ def normalize_relative_date(review_date, base_ts) -> Column:
     week, day, hour, minute): years and months by calendar steps clamped to the month
     end, hours and minutes from the timestamp. Anything else gives the base date.
     """
-    base_ts = col(base_ts)
-    base = F.to_date(base_ts)
     t, n, unit = relative_date_parts(review_date)
+    return _relative_date_rule(t, n, unit, col(base_ts))
+
+
+def _relative_date_rule(t: Column, n: Column, unit: Column, base_ts: Column) -> Column:
+    base = F.to_date(base_ts)
     n_ok = n.isNotNull() & (n <= _MAX_RELATIVE)
     ni = n.cast("int")
     stepped = (

@@ -98,10 +98,10 @@ def update_addresses(reviews: DataFrame, address_map: DataFrame | None,
 
 def normalize_review_dates(reviews: DataFrame) -> DataFrame:
     """Add ``review_date_normalized``, ``review_year`` and ``review_month``."""
-    base = C.parse_iso_local("scraped_at")
-    d = C.normalize_relative_date("review_date", base)
+    staged = reviews.withColumn("_base_ts", C.parse_iso_local("scraped_at"))
+    dated = C.with_relative_date(staged, "review_date", "_base_ts", "review_date_normalized").drop("_base_ts")
     return (
-        reviews.withColumn("review_date_normalized", d)
+        dated
         .withColumn("review_year", F.year("review_date_normalized"))
         .withColumn("review_month", F.month("review_date_normalized"))
     )

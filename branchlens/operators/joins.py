@@ -29,6 +29,8 @@ def lookup_join(big: DataFrame, lookup: DataFrame, keys: list[str], how: str = "
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports 'left' and 'inner'")
+    # The lookup is cached so the size check and the join share one computation.
+    lookup = lookup.persist()
     n = lookup.count()
     if n <= max_broadcast_rows:
         return big.join(F.broadcast(lookup), keys, how)
@@ -44,6 +46,7 @@ def lookup_join(big: DataFrame, lookup: DataFrame, keys: list[str], how: str = "
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking its row count."""
+    df = df.persist()
     n = df.count()
     if n > max_rows:
         return df

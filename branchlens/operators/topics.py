@@ -75,23 +75,21 @@ def review_terms(corpus: DataFrame, stop_words: DataFrame, lemmas: DataFrame,
     )
 
 
-def terms_column(processed_text) -> "F.Column":
-    """Words (runs of two or more word characters) followed by adjacent-word bigrams."""
-    words = F.regexp_extract_all(C.col(processed_text), F.lit(C.TERM_PATTERN), 0)
-    n = F.size(words)
-    bigrams = F.when(
-        n >= 2,
-        F.transform(
-            F.sequence(F.lit(0), n - 2),
-            lambda i: F.concat(F.get(words, i), F.lit(" "), F.get(words, i + 1)),
-        ),
-    ).otherwise(F.array().cast("array<string>"))
-    return F.concat(words, bigrams)
+def with_terms(df: DataFrame, text_col: str = "processed_text", out: str = "_terms") -> DataFrame:
+    """Add ``out``: the words (runs of two or more word characters) then adjacent-word bigrams.
+
+    The words are extracted once into their own column; the bigrams read that column.
+    """
+    words = df.withColumn("_words", F.regexp_extract_all(F.col(text_col), F.lit(C.TERM_PATTERN), 0))
+    w = F.col("_words")
+    following = F.slice(w, 2, F.greatest(F.size(w), F.lit(1)))
+    bigrams = F.transform(following, lambda nxt, i: F.concat(F.get(w, i), F.lit(" "), nxt))
+    return words.withColumn(out, F.concat(w, bigrams)).drop("_words")
 
 
 def topic_vocabulary(terms: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """The ``size`` terms of largest total count, ties by term; indexed alphabetically."""
-    counts = terms.select(F.explode(terms_column("processed_text")).alias("term")).groupBy("term").agg(
+    counts = with_terms(terms).select(F.explode("_terms").alias("term")).groupBy("term").agg(
         F.count(F.lit(1)).alias("n")
     )
     top = counts.orderBy(F.col("n").desc(), F.col("term")).limit(size)
@@ -104,7 +102,7 @@ def topic_vocabulary(terms: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame
 
 def doc_term_counts(terms: DataFrame, vocabulary: DataFrame, id_col: str = "review_id") -> DataFrame:
     """(review_id, term, term_index, n) for vocabulary terms occurring in a review."""
-    exploded = terms.select(id_col, F.explode(terms_column("processed_text")).alias("term"))
+    exploded = with_terms(terms).select(id_col, F.explode("_terms").alias("term"))
     vocab = F.broadcast(vocabulary.select("term", "term_index"))
     return exploded.join(vocab, "term").groupBy(id_col, "term", "term_index").agg(
         F.count(F.lit(1)).alias("n")
@@ -118,7 +116,7 @@ def vocabulary_list(vocabulary: DataFrame) -> list[str]:
 def term_features(terms: DataFrame, vocab: list[str], id_col: str = "review_id") -> DataFrame:
     """Raw count vectors over the vocabulary, one per review (empty when no term occurs)."""
     cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="_terms", outputCol="features")
-    return cv.transform(terms.select(id_col, terms_column("processed_text").alias("_terms"))).select(
+    return cv.transform(with_terms(terms).select(id_col, "_terms")).select(
         id_col, "features"
     )
 

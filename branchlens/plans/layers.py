@@ -33,12 +33,22 @@ class TopicFit:
         self.terms = layers.all_review_terms.join(corpus_ids, "review_id", "left_semi")
         self.vocabulary = topics.topic_vocabulary(self.terms)
         self.vocab = topics.vocabulary_list(self.vocabulary)
-        self.features = None
-        self.model = None
-        if self.vocab:
-            self.features = topics.term_features(self.terms, self.vocab).persist()
-            self.model = topics.fit_topics(self.features, k)
         self.spark = spark
+        self._model = None
+        self._features = None
+
+    @property
+    def features(self) -> DataFrame | None:
+        if self._features is None and self.vocab:
+            self._features = topics.term_features(self.terms, self.vocab).persist()
+        return self._features
+
+    @property
+    def model(self):
+        """The fitted model, fitted on first use; None when the segment has no terms."""
+        if self._model is None and self.vocab:
+            self._model = topics.fit_topics(self.features, self.k)
+        return self._model
 
     def describe(self) -> DataFrame:
         if self.model is None:
@@ -116,12 +126,13 @@ class Layers:
 
     @cached_property
     def stg_reviews(self) -> DataFrame:
-        return clean.stage_reviews(self.reviews_cleaned, self.run_ts)
+        # Reused by sentiment, topics, the warehouse and most reports.
+        return clean.stage_reviews(self.reviews_cleaned, self.run_ts).persist()
 
     # Text analytics
     @cached_property
     def sentiment_analysis(self) -> DataFrame:
-        return sentiment.sentiment_analysis(self.stg_reviews, self.table("lexicon"))
+        return sentiment.sentiment_analysis(self.stg_reviews, self.table("lexicon")).persist()
 
     @cached_property
     def all_review_terms(self) -> DataFrame:
