@@ -7,12 +7,19 @@ and ``Layers`` wires the layers together.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from branchlens import schemas
 from branchlens.functions import columns as C
-from branchlens.operators import clean, extract, quality, reports, sentiment, topics, warehouse
+from branchlens.operators import clean, extract, quality, reports, sentiment, sketches, topics, warehouse
+from branchlens.plans import jobs
 from branchlens.plans.layers import Layers
+from branchlens.session import scratch_path
+from branchlens.sources import files
+from branchlens.sources.store import TableStore
+from branchlens.streaming import jobs as streams
 
 
 def _layers(spark: SparkSession, data_dir: str) -> Layers:
@@ -334,3 +341,105 @@ def topic_mix_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each bank's reviews per topic of the all-review fit."""
     l = _layers(spark, data_dir)
     return reports.topic_mix_by_bank(l.review_topics, l.stg_reviews)
+
+
+# Sketches and near duplicates -------------------------------------------------------
+
+def approx_unique_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct reviewers per bank, estimated with HyperLogLog++."""
+    return sketches.approx_unique_reviewers(_layers(spark, data_dir).stg_reviews)
+
+
+def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of review length per bank."""
+    return sketches.approx_review_length_quantiles(_layers(spark, data_dir).stg_reviews)
+
+
+def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bank's twenty most frequent processed-text words."""
+    l = _layers(spark, data_dir)
+    corpus = topics.topic_corpus(l.stg_reviews, l.sentiment_analysis).select("review_id", "bank_name")
+    return sketches.approx_top_terms(l.all_review_terms.join(corpus, "review_id"))
+
+
+def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of near-identical long reviews by word-triple Jaccard similarity."""
+    return sketches.near_duplicate_reviews(_layers(spark, data_dir).stg_reviews)
+
+
+# Jobs ------------------------------------------------------------------------------
+
+def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the loading job into a fresh table store; returns rows written per table."""
+    l = _layers(spark, data_dir)
+    store = TableStore(spark, scratch_path(spark, "load-staging"))
+    return jobs.load_staging(store, l.branches_enriched, l.reviews_cleaned, l.run_ts)
+
+
+def weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole weekly job from saved pages into a fresh folder; rows per table written."""
+    l = _layers(spark, data_dir)
+    return jobs.weekly_run(
+        spark, l.table("saved_pages"), l.table("lexicon"), l.table("stop_words"), l.table("lemmas"),
+        scratch_path(spark, "weekly-run"), l.run_ts,
+    )
+
+
+def locate_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the collected tables as two dated runs and locate the newest run's files."""
+    l = _layers(spark, data_dir)
+    folder = scratch_path(spark, "runs")
+    for stamp in (l.run_ts - _dt.timedelta(days=7), l.run_ts):
+        files.write_run_csv(l.raw_branches, folder, files.BRANCHES_PREFIX, stamp)
+        files.write_run_csv(l.raw_reviews, folder, files.REVIEWS_PREFIX, stamp)
+    return files.locate_run_files(spark, folder)
+
+
+def reviews_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collected reviews written as header CSV and read back with the declared schema."""
+    l = _layers(spark, data_dir)
+    path = files.write_csv(l.raw_reviews, scratch_path(spark, "reviews-csv"))
+    return files.read_csv(spark, path, schemas.RAW_REVIEWS_DDL)
+
+
+# Streams -----------------------------------------------------------------------------
+
+def stream_bank_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-bank counts of valid reviews, streamed from the review files."""
+    return streams.stream_bank_counts(spark, data_dir, scratch_path(spark, "stream-bank-counts"))
+
+
+def stream_weekly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly per-bank review windows by scrape time, streamed."""
+    return streams.stream_weekly_windows(spark, data_dir, scratch_path(spark, "stream-weekly"))
+
+
+def upsert_address_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The URL-to-address lookup maintained from streamed place-page fetches."""
+    return streams.upsert_address_map(spark, data_dir, scratch_path(spark, "stream-address-map"))
+
+
+def stream_review_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed review dedup: each review key once."""
+    return streams.stream_review_dedup(spark, data_dir, scratch_path(spark, "stream-dedup"))
+
+
+def stream_sentiment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed sentiment scoring of arriving reviews."""
+    l = _layers(spark, data_dir)
+    return streams.stream_sentiment_scoring(spark, data_dir, l.table("lexicon"), scratch_path(spark, "stream-sent"))
+
+
+def stream_topic_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed topic assignment under the all-review fit."""
+    l = _layers(spark, data_dir)
+    fit = l.topic_fit(None, 15)
+    return streams.stream_topic_assignment(
+        spark, data_dir, fit.model, fit.vocab, fit.k, l.table("stop_words"), l.table("lemmas"),
+        scratch_path(spark, "stream-topics"),
+    )
+
+
+def stream_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews extracted from streamed saved pages."""
+    return streams.stream_review_pages(spark, data_dir, scratch_path(spark, "stream-pages"))
