@@ -443,3 +443,8 @@ def stream_topic_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews extracted from streamed saved pages."""
     return streams.stream_review_pages(spark, data_dir, scratch_path(spark, "stream-pages"))
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date dimension from 2013-01-01 to a year after the run date."""
+    return _layers(spark, data_dir).dim_date

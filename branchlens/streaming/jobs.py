@@ -139,8 +139,14 @@ def upsert_address_map(spark: SparkSession, folder: str, work: str, max_files: i
 
 # Review dedup with per-key state ------------------------------------------------------------
 
+_DEDUP_VALUE_DDL = schemas.RAW_REVIEWS_DDL.replace("rating double", "_rating_text string")
+
+
 def _emit_first(key, pdfs, state):
-    """Emit the smallest-seq row of a review key the first time the key is seen."""
+    """Emit the smallest-seq row of a review key the first time the key is seen.
+
+    The rating travels as text so that NaN and NULL stay distinct through pandas.
+    """
     seen = state.exists
     best = None
     for pdf in pdfs:
@@ -151,17 +157,20 @@ def _emit_first(key, pdfs, state):
             best = row
     if not seen and best is not None:
         state.update((True,))
-        yield best.drop(columns=["_text50"])
+        yield best.drop(columns=["_text50", "rating"], errors="ignore")
 
 
 def stream_review_dedup(spark: SparkSession, folder: str, work: str, max_files: int | None = None) -> DataFrame:
     """Each review key emitted once, as its smallest-seq row; keys are remembered forever."""
     reviews = table_stream(spark, folder, "raw_reviews", schemas.RAW_REVIEWS_DDL, max_files)
-    keyed = reviews.withColumn("_text50", F.substring("review_text", 1, 50))
+    keyed = reviews.withColumn("_text50", F.substring("review_text", 1, 50)).withColumn(
+        "_rating_text", F.col("rating").cast("string")
+    )
     deduped = keyed.groupBy(*extract.REVIEW_KEY).applyInPandasWithState(
-        _emit_first, schemas.struct(schemas.RAW_REVIEWS_DDL), "emitted boolean", "append",
+        _emit_first, schemas.struct(_DEDUP_VALUE_DDL), "emitted boolean", "append",
         GroupStateTimeout.NoTimeout,
-    )
+    ).withColumn("rating", F.col("_rating_text").cast("double")).select(*schemas.column_names(
+        schemas.RAW_REVIEWS_DDL))
     log = BatchLog(spark, os.path.join(work, "deduped"), schemas.RAW_REVIEWS_DDL)
     _run(deduped.writeStream.outputMode("append").option("checkpointLocation", os.path.join(work, "checkpoint"))
          .foreachBatch(_publish(log)))
