@@ -143,13 +143,14 @@ def read_address_map(spark: SparkSession, path: str) -> DataFrame:
     A JSON null, or a bare ``NaN`` (read as the string "NaN"), becomes NULL.
     """
     text = spark.read.text(path, wholetext=True)
-    first = text.select(F.ltrim("value").alias("v")).where(F.length("v") > 0)
+    # A bare NaN value (not valid JSON) stands for a missing address.
+    first = text.select(
+        F.regexp_replace(F.ltrim("value"), r":\s*NaN\s*([,}])", ": null$1").alias("v")
+    ).where(F.length("v") > 0)
     as_object = first.where(F.col("v").startswith("{") & ~F.col("v").contains("\"url\"")).select(
-        F.explode(F.from_json("v", "map<string,string>", {"allowNonNumericNumbers": "true"})).alias("url", "address")
+        F.explode(F.from_json("v", "map<string,string>")).alias("url", "address")
     )
     records = spark.read.schema("url string, address string").json(path)
     is_object = as_object.limit(1).count() > 0
     out = as_object if is_object else records
-    return out.select("url", F.when(F.col("address") == "NaN", F.lit(None)).otherwise(F.col("address")).alias(
-        "address"
-    ))
+    return out.select("url", "address")
