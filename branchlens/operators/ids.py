@@ -6,7 +6,8 @@ and a bucket's ids are shifted by the row counts of the buckets before it. The
 offsets table has one row per bucket, so broadcasting it is bounded by the bucket
 count, not by the data.
 
-``dense_ids`` buckets by quantiles of a numeric first sort column (no extra write).
+``dense_ids`` buckets by quantiles of a numeric first sort column (no extra write);
+the bucket count grows with the row count, so no bucket outgrows one task.
 ``dense_ids_sorted`` handles any sort key: it range-sorts once and saves the sorted
 rows with ``checkpoint()`` so the counting pass and the numbering pass see the same
 partitions.
@@ -14,18 +15,25 @@ partitions.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchlens.session import work_dir
 
-MAX_BUCKETS = 512
+MAX_BUCKETS = 20_000
+ROWS_PER_BUCKET = 2_000_000
+_PROBES = 4096
 
 
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
+def _bucket_count(df: DataFrame, buckets: int | None, rows: int | None = None) -> int:
+    """Explicit count, else enough buckets for ``ROWS_PER_BUCKET`` rows each, at least the
+    shuffle partitions."""
     if buckets:
         return max(1, min(buckets, MAX_BUCKETS))
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    if rows is not None:
+        n = max(n, -(-rows // ROWS_PER_BUCKET))
     return max(1, min(n, MAX_BUCKETS))
 
 
@@ -39,25 +47,35 @@ def _offsets(counts: DataFrame, bucket_col: str) -> DataFrame:
 
 def dense_ids(df: DataFrame, order_cols: list[str | Column], id_col: str = "id",
               buckets: int | None = None) -> DataFrame:
-    """Add ``id_col`` = 1..n following ``order_cols``; the first one must be numeric."""
+    """Add ``id_col`` = 1..n following ``order_cols``; the first one must be numeric.
+
+    One aggregation pass gives the row count and quantiles of the first column; the
+    quantiles become bucket bounds (a fixed list, so every later pass agrees), and a
+    binary search (``Bucketizer``) puts each row in its bucket.
+    """
     first = F.col(order_cols[0]) if isinstance(order_cols[0], str) else order_cols[0]
-    nb = _bucket_count(df, buckets)
+    probes = [i / _PROBES for i in range(1, _PROBES)]
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(first, probes, 4 * _PROBES).alias("q")).first()
+    nb = _bucket_count(df, buckets, stats["n"])
+    quantiles = stats["q"] or []
     bounds: list = []
-    if nb > 1:
-        qs = [i / nb for i in range(1, nb)]
-        row = df.agg(F.percentile_approx(first, qs, 10000).alias("b")).first()
-        bounds = sorted({b for b in (row["b"] or []) if b is not None})
+    if nb > 1 and quantiles:
+        step = len(quantiles) / nb
+        bounds = sorted({float(quantiles[min(len(quantiles) - 1, int(i * step))]) for i in range(1, nb)})
+    keyed = df.withColumn("_key", first.cast("double"))
     if bounds:
-        arr = F.array(*[F.lit(b) for b in bounds])
-        bucket = F.size(F.filter(arr, lambda b: b < first))
+        splitter = Bucketizer(splits=[float("-inf")] + bounds + [float("inf")], inputCol="_key",
+                              outputCol="_bucket_d", handleInvalid="keep")
+        keyed = splitter.transform(keyed).withColumn("_bucket", F.col("_bucket_d").cast("int")).drop("_bucket_d")
     else:
-        bucket = F.lit(0)
-    keyed = df.withColumn("_bucket", bucket.cast("int"))
+        keyed = keyed.withColumn("_bucket", F.lit(0))
+    keyed = keyed.drop("_key")
     counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = _offsets(counts, "_bucket")
     w = Window.partitionBy("_bucket").orderBy(*order_cols)
+    # One shuffle partition per bucket, so a task numbers about ROWS_PER_BUCKET rows.
     return (
-        keyed.join(F.broadcast(offsets), "_bucket")
+        keyed.join(F.broadcast(offsets), "_bucket").repartition(nb, "_bucket")
         .withColumn(id_col, (F.col("_offset") + F.row_number().over(w)).cast("long"))
         .drop("_bucket", "_offset")
     )
@@ -67,7 +85,7 @@ def dense_ids_sorted(df: DataFrame, order_cols: list[Column], id_col: str = "id"
                      buckets: int | None = None) -> DataFrame:
     """Add ``id_col`` = 1..n following any sort key, via a range sort saved once."""
     work_dir(df.sparkSession)
-    nb = _bucket_count(df, buckets)
+    nb = _bucket_count(df, buckets, None if buckets else df.count())
     ordered = df.repartitionByRange(nb, *order_cols).sortWithinPartitions(*order_cols)
     ordered = ordered.checkpoint(eager=True)
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())

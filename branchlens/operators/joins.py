@@ -2,10 +2,14 @@
 
 Review tables are skewed: a single branch URL can hold a tenth or more of all
 reviews. ``lookup_join`` joins a large table to a lookup keyed by one or more
-columns. It first counts the lookup; when the count is within ``max_broadcast_rows``
-the lookup is broadcast (a proven bound, so no shuffle of the large side at all).
-Otherwise both sides are shuffled with the large side salted, so the rows of a hot
-key spread over ``salts`` tasks, and the lookup is replicated once per salt.
+columns:
+
+1. The lookup is cached and counted. Within ``max_broadcast_rows`` it is broadcast
+   (a proven bound), so the large side is not shuffled at all.
+2. Otherwise a sample of the large side finds the hot keys: keys holding more than
+   one shuffle partition's fair share. Only those are salted: their rows are spread
+   over ``salts`` tasks and their lookup rows are copied once per salt. Other keys
+   join as usual, and adaptive execution can still split any remaining skew.
 """
 
 from __future__ import annotations
@@ -13,19 +17,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-DEFAULT_SALTS = 16
+DEFAULT_MAX_BROADCAST_ROWS = 200_000
+MAX_HOT_KEYS = 10_000
+SAMPLE_FRACTION = 0.01
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left",
-                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-                salts: int = DEFAULT_SALTS, salt_source: str | None = None) -> DataFrame:
+                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, salts: int | None = None,
+                salt_source: str | None = None, sample_fraction: float = SAMPLE_FRACTION) -> DataFrame:
     """Join ``big`` to ``lookup`` on ``keys`` (NULL keys never match).
 
-    ``lookup`` should hold at most one row per key for a many-to-one lookup, but
-    several rows per key are joined correctly too. ``salt_source`` names a column of
-    ``big`` whose hash picks the salt; without it a hash of all key columns and a
-    monotonically increasing id is used.
+    ``salt_source`` names a column of ``big`` whose hash spreads a hot key's rows;
+    without it the row's position is used.
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports 'left' and 'inner'")
@@ -34,14 +37,28 @@ def lookup_join(big: DataFrame, lookup: DataFrame, keys: list[str], how: str = "
     n = lookup.count()
     if n <= max_broadcast_rows:
         return big.join(F.broadcast(lookup), keys, how)
-    salt_expr = (
-        F.pmod(F.xxhash64(F.col(salt_source)), F.lit(salts))
-        if salt_source
-        else F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(salts))
+    spark = big.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    salts = salts or max(2, parts)
+    sample = big.select(*keys).sample(fraction=sample_fraction, seed=17)
+    total = sample.count()
+    share = max(1, total // parts)
+    hot = (
+        sample.dropna().groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > share)
+        .orderBy(F.col("_n").desc()).limit(MAX_HOT_KEYS).drop("_n")
     )
-    salted_big = big.withColumn("_salt", salt_expr.cast("int"))
-    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_big.join(replicated, keys + ["_salt"], how).drop("_salt")
+    hot_rows = hot.collect()
+    if not hot_rows:
+        return big.join(lookup, keys, how)
+    hot_df = F.broadcast(spark.createDataFrame(hot_rows, hot.schema).withColumn("_hot", F.lit(True)))
+    source = F.col(salt_source) if salt_source else F.monotonically_increasing_id()
+    salted_big = big.join(hot_df, keys, "left").withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(source), F.lit(salts))).otherwise(F.lit(0)).cast("int")
+    ).drop("_hot")
+    copies = lookup.join(hot_df, keys, "left").withColumn(
+        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
+    ).drop("_hot")
+    return salted_big.join(copies, keys + ["_salt"], how).drop("_salt")
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:

@@ -5,9 +5,10 @@ non-modifier lexicon word in a review is a hit; a modifier directly before a hit
 scales it by its intensity; a negator before the hit (or before its modifier)
 flips and halves the polarity; the review scores are the means over its hits.
 
-The job never gathers a review's tokens into Python: tokens are exploded with their
-two predecessors, joined to the lexicon (broadcast after a row-count check), and the
-hits are averaged per review with map-side partial aggregation.
+Scoring is a narrow, map-side transformation: each review's tokens are looked up in
+lexicon maps (built once from the size-checked lexicon table) and folded with
+higher-order array functions, so no token is shuffled. A lexicon too large for
+lookup maps is joined to exploded tokens instead, with the hits averaged per review.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from branchlens.functions import columns as C
 from branchlens.operators.joins import bounded_broadcast
 
 NEGATORS = ["no", "not", "never"]
-MAX_LEXICON_BROADCAST_ROWS = 5_000_000
+MAX_LEXICON_BROADCAST_ROWS = 200_000
 
 
 def sentiment_input(stg_reviews: DataFrame) -> DataFrame:
@@ -42,8 +43,76 @@ def score_sentiment(reviews: DataFrame, lexicon: DataFrame, id_col: str = "revie
                     text_col: str = "review_text", carry: tuple[str, ...] = ()) -> DataFrame:
     """(id, polarity_score, subjectivity_score) for every input row; no hits gives 0, 0.
 
-    ``carry`` names input columns to pass through next to the scores.
+    ``carry`` names input columns to pass through next to the scores. A lexicon
+    within ``MAX_LEXICON_MAP_ENTRIES`` words is applied map-side from lookup maps
+    (no shuffle at all); a larger one is joined to exploded tokens.
     """
+    lex = lexicon.select("word", "polarity", "subjectivity", "intensity", "is_modifier")
+    maps = lookup_maps(lex)
+    if maps is None:
+        return _score_by_join(reviews, lex, id_col, text_col, carry)
+    pol_map, sub_map, mod_map = maps
+    toks = reviews.select(id_col, *carry, tokens(text_col).alias("_t"))
+
+    def per_token(t, i):
+        p1 = F.get(F.col("_t"), i - 1)
+        p2 = F.get(F.col("_t"), i - 2)
+        intensity = mod_map[p1]
+        has_mod = intensity.isNotNull()
+        pol = pol_map[t]
+        sub = sub_map[t]
+        pol = F.when(has_mod, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), pol * intensity))).otherwise(pol)
+        sub = F.when(has_mod, F.least(F.lit(1.0), F.greatest(F.lit(0.0), sub * intensity))).otherwise(sub)
+        negated = F.coalesce(_is_negator(p1) | (has_mod & _is_negator(p2)), F.lit(False))
+        # least/greatest skip NULLs, so non-hits are masked explicitly.
+        hit = pol_map[t].isNotNull()
+        return F.struct(F.when(hit, F.when(negated, pol * -0.5).otherwise(pol)).alias("p"),
+                        F.when(hit, sub).alias("s"))
+
+    hits = F.filter(F.transform("_t", per_token), lambda h: h["p"].isNotNull())
+    totals = F.aggregate(
+        hits, F.struct(F.lit(0.0).alias("p"), F.lit(0.0).alias("s"), F.lit(0).alias("n")),
+        lambda acc, h: F.struct((acc["p"] + h["p"]).alias("p"), (acc["s"] + h["s"]).alias("s"),
+                                (acc["n"] + 1).alias("n")),
+    )
+    staged = toks.select(id_col, *carry, totals.alias("_tot"))
+    n = F.col("_tot.n")
+    return staged.select(
+        id_col, *carry,
+        C.round_half_up(F.when(n > 0, F.col("_tot.p") / n).otherwise(F.lit(0.0)), 6).alias("polarity_score"),
+        C.round_half_up(F.when(n > 0, F.col("_tot.s") / n).otherwise(F.lit(0.0)), 6).alias("subjectivity_score"),
+    )
+
+
+MAX_LEXICON_MAP_ENTRIES = 200_000
+
+
+def lookup_maps(lexicon: DataFrame):
+    """(polarity, subjectivity, modifier-intensity) maps of a lexicon, or None when too large.
+
+    The lexicon is read once, after checking its size, and the maps travel inside
+    the plan as literals, so scoring needs no join.
+    """
+    rows = lexicon.limit(MAX_LEXICON_MAP_ENTRIES + 1).collect()
+    if len(rows) > MAX_LEXICON_MAP_ENTRIES:
+        return None
+    words = [r for r in rows if not r["is_modifier"]]
+    mods = [r for r in rows if r["is_modifier"]]
+
+    def lit_map(keys, values, value_type):
+        if not keys:
+            return F.create_map().cast(f"map<string,{value_type}>")
+        return F.map_from_arrays(F.lit(keys).cast("array<string>"), F.lit(values).cast(f"array<{value_type}>"))
+
+    return (
+        lit_map([r["word"] for r in words], [float(r["polarity"]) for r in words], "double"),
+        lit_map([r["word"] for r in words], [float(r["subjectivity"]) for r in words], "double"),
+        lit_map([r["word"] for r in mods], [float(r["intensity"]) for r in mods], "double"),
+    )
+
+
+def _score_by_join(reviews: DataFrame, lex: DataFrame, id_col: str, text_col: str,
+                   carry: tuple[str, ...]) -> DataFrame:
     toks = reviews.select(id_col, tokens(text_col).alias("_t"))
     exploded = toks.select(
         id_col,
@@ -58,8 +127,6 @@ def score_sentiment(reviews: DataFrame, lexicon: DataFrame, id_col: str = "revie
             )
         ).alias("x"),
     ).select(id_col, "x.tok", "x.p1", "x.p2")
-
-    lex = lexicon.select("word", "polarity", "subjectivity", "intensity", "is_modifier")
     lex = bounded_broadcast(lex, MAX_LEXICON_BROADCAST_ROWS)
     words = lex.where(~F.col("is_modifier")).select(
         F.col("word").alias("tok"), F.col("polarity").alias("_pol"), F.col("subjectivity").alias("_sub")

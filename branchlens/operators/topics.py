@@ -1,8 +1,8 @@
 """Topic modelling: corpus selection, term preparation, vocabulary, LDA fits.
 
 Text preparation runs as array expressions per row (tokenise, drop stop words and
-short tokens, map lemmas); stop words and lemmas are joined as tables, broadcast
-after a size check. The vocabulary (the top terms by total count) is the only
+short tokens, map lemmas) with the size-checked word tables as lookup maps, so it
+needs no shuffle. The vocabulary (the top terms by total count) is the only
 text-derived data that reaches the driver, and its size is the fixed ``size``.
 The model is MLlib's online-variational-Bayes LDA (Hoffman, Blei and Bach, 2010).
 """
@@ -24,7 +24,7 @@ from branchlens.session import DEFAULT_RUN_TS
 
 VOCABULARY_SIZE = 100
 TOP_WORDS = 10
-MAX_WORD_TABLE_ROWS = 5_000_000
+MAX_WORD_TABLE_ROWS = 200_000
 
 
 def topic_corpus(stg_reviews: DataFrame, sentiment: DataFrame, label: str | None = None) -> DataFrame:
@@ -43,14 +43,48 @@ def topic_corpus(stg_reviews: DataFrame, sentiment: DataFrame, label: str | None
     )
 
 
+MAX_WORD_MAP_ENTRIES = 200_000
+
+
+def word_maps(stop_words: DataFrame, lemmas: DataFrame):
+    """(stop-word set, token-to-lemma map) as lookup maps, or None when either table is too large."""
+    stops = [r["word"] for r in stop_words.select("word").distinct().limit(MAX_WORD_MAP_ENTRIES + 1).collect()]
+    lems = lemmas.select("token", "lemma").limit(MAX_WORD_MAP_ENTRIES + 1).collect()
+    if len(stops) > MAX_WORD_MAP_ENTRIES or len(lems) > MAX_WORD_MAP_ENTRIES:
+        return None
+
+    def lit_map(keys, values, value_type):
+        if not keys:
+            return F.create_map().cast(f"map<string,{value_type}>")
+        return F.map_from_arrays(F.lit(keys).cast("array<string>"), F.lit(values).cast(f"array<{value_type}>"))
+
+    return (
+        lit_map(stops, [True] * len(stops), "boolean"),
+        lit_map([r["token"] for r in lems], [r["lemma"] for r in lems], "string"),
+    )
+
+
 def review_terms(corpus: DataFrame, stop_words: DataFrame, lemmas: DataFrame,
                  id_col: str = "review_id", text_col: str = "review_text") -> DataFrame:
     """(id, processed_text): tokens without stop words or short tokens, lemmatised, rejoined.
 
-    Tokens are exploded with their position, filtered and mapped through
-    broadcast lookups, and gathered back per review in position order. A review's
-    tokens are bounded by its own text, so the per-review gather is bounded too.
+    With word tables small enough for lookup maps this is a narrow, map-side
+    transformation (filter and transform over each review's token array, no
+    shuffle). Larger tables are joined to exploded tokens, which are gathered back
+    per review in position order.
     """
+    maps = word_maps(stop_words, lemmas)
+    if maps is None:
+        return _review_terms_by_join(corpus, stop_words, lemmas, id_col, text_col)
+    stop_map, lemma_map = maps
+    toks = corpus.select(id_col, F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(C.TOKEN_PATTERN), 0).alias("_t"))
+    kept = F.filter("_t", lambda t: (F.length(t) > 3) & ~F.map_contains_key(stop_map, t))
+    mapped = F.transform(kept, lambda t: F.coalesce(lemma_map[t], t))
+    return toks.select(id_col, F.array_join(mapped, " ").alias("processed_text"))
+
+
+def _review_terms_by_join(corpus: DataFrame, stop_words: DataFrame, lemmas: DataFrame,
+                          id_col: str, text_col: str) -> DataFrame:
     toks = corpus.select(
         id_col,
         F.posexplode_outer(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(C.TOKEN_PATTERN), 0)).alias(

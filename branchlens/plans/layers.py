@@ -27,10 +27,13 @@ class TopicFit:
         self.label = label
         self.k = k
         spark = layers.spark
-        corpus_ids = topics.topic_corpus(layers.stg_reviews, layers.sentiment_analysis, label).select(
-            "review_id"
-        )
-        self.terms = layers.all_review_terms.join(corpus_ids, "review_id", "left_semi")
+        if label is None:
+            self.terms = layers.all_review_terms
+        else:
+            corpus_ids = topics.topic_corpus(layers.stg_reviews, layers.sentiment_analysis, label).select(
+                "review_id"
+            )
+            self.terms = layers.all_review_terms.join(corpus_ids, "review_id", "left_semi")
         self.vocabulary = topics.topic_vocabulary(self.terms)
         self.vocab = topics.vocabulary_list(self.vocabulary)
         self.spark = spark

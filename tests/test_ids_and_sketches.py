@@ -88,3 +88,19 @@ def test_near_duplicates_against_brute_force(spark):
     high = [p for p, j in truth.items() if j >= 0.9]
     assert sum(1 for p in high if p in got) >= 0.95 * len(high)
     assert (1, 56) in got and (56, 57) in got
+
+
+def test_lookup_join_salts_hot_keys(spark):
+    from branchlens.operators.joins import lookup_join
+    big = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i % 50}") for i in range(6000)] + [(-1, None)],
+                                "seq bigint, key string")
+    lookup = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"v{i}") for i in range(50)] + [(None, "null")],
+                                   "key string, value string")
+    want = sorted(map(tuple, big.join(lookup, "key", "left").select("seq", "value").collect()))
+    for limit in (10_000, 5):
+        got = lookup_join(big, lookup, ["key"], "left", max_broadcast_rows=limit, salt_source="seq",
+                          sample_fraction=0.5)
+        assert sorted(map(tuple, got.select("seq", "value").collect())) == want
+        inner = lookup_join(big, lookup, ["key"], "inner", max_broadcast_rows=limit, salt_source="seq",
+                            sample_fraction=0.5)
+        assert inner.count() == 6000
