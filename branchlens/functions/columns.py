@@ -204,7 +204,8 @@ def exact_mean(c) -> Column:
 
 
 def ts_literal(ts: _dt.datetime) -> Column:
-    return F.lit(ts).cast("timestamp_ntz")
+    """A zone-less timestamp literal, independent of the session time zone."""
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def date_literal(d) -> Column:

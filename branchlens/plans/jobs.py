@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchlens import schemas
+from branchlens.functions import columns as C
 from branchlens.operators import clean, extract, quality, sentiment, topics, warehouse
 from branchlens.plans.layers import Layers, topics_schema
 from branchlens.session import DEFAULT_RUN_TS
@@ -175,12 +176,12 @@ def topic_job(store: TableStore, stop_words: DataFrame, lemmas: DataFrame,
     previous = store.read("analytics", "topics") if store.exists("analytics", "topics") else None
     combined = new_topics
     if previous is not None:
-        kept = previous.where(~F.col("created_at").eqNullSafe(F.lit(run_ts).cast("timestamp_ntz")))
+        kept = previous.where(~F.col("created_at").eqNullSafe(C.ts_literal(run_ts)))
         combined = kept.unionByName(new_topics)
     n_all = store.replace(combined, "analytics", "topics")
     n_assigned = store.replace(assignments, "analytics", "review_topics")
     n_new = store.read("analytics", "topics").where(
-        F.col("created_at") == F.lit(run_ts).cast("timestamp_ntz")
+        F.col("created_at") == C.ts_literal(run_ts)
     ).count()
     return {"topics": n_new, "topics_all_runs": n_all, "review_topics": n_assigned}
 
@@ -297,7 +298,7 @@ def weekly_run(spark: SparkSession, pages: DataFrame, lexicon: DataFrame, stop_w
         ns = where.get(name, "warehouse")
         df = store.read(ns, name)
         if name == "topics":
-            df = df.where(F.col("created_at") == F.lit(run_ts).cast("timestamp_ntz"))
+            df = df.where(F.col("created_at") == C.ts_literal(run_ts))
         counts[name] = df.count()
     return spark.createDataFrame([(k, counts[k]) for k in WEEKLY_TABLES], "table_name string, row_count bigint")
 
