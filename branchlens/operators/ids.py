@@ -54,6 +54,8 @@ def dense_ids(df: DataFrame, order_cols: list[str | Column], id_col: str = "id",
     binary search (``Bucketizer``) puts each row in its bucket.
     """
     first = F.col(order_cols[0]) if isinstance(order_cols[0], str) else order_cols[0]
+    # Cached: the statistics pass and the numbering pass read the same rows once.
+    df = df.persist()
     probes = [i / _PROBES for i in range(1, _PROBES)]
     stats = df.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(first, probes, 4 * _PROBES).alias("q")).first()
     nb = _bucket_count(df, buckets, stats["n"])

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from branchlens import schemas
 from branchlens.functions import columns as C
-from branchlens.operators import clean, extract, quality, sentiment, topics, warehouse
-from branchlens.plans.layers import Layers, topics_schema
+from branchlens.operators import clean, extract, quality, sentiment, warehouse
+from branchlens.plans.layers import Layers
 from branchlens.session import DEFAULT_RUN_TS
 from branchlens.sources import files
 from branchlens.sources.store import TableStore
@@ -38,9 +38,10 @@ def collect_run(pages: DataFrame, out_dir: str, run_ts: _dt.datetime = DEFAULT_R
     Returns ``{"raw_branches": df, "raw_reviews": df, "paths": {...}}``; empty outputs
     write no file.
     """
-    cards = extract.branch_cards(pages)
+    # Parsed cards are cached: numbering and the branch join read them more than once.
+    cards = extract.branch_cards(pages).persist()
     branches = extract.collect_branches(cards).persist()
-    reviews = extract.collect_reviews(extract.review_cards_with_time(pages), branches).persist()
+    reviews = extract.collect_reviews(extract.review_cards_with_time(pages).persist(), branches).persist()
     paths = {
         "branches_csv": files.write_run_csv(branches, out_dir, files.BRANCHES_PREFIX, run_ts),
         "reviews_csv": files.write_run_csv(reviews, out_dir, files.REVIEWS_PREFIX, run_ts),

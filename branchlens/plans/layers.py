@@ -19,6 +19,9 @@ from branchlens.session import DEFAULT_RUN_TS
 from branchlens.sources.tables import Inputs
 
 
+DOCS_PER_PARTITION = 20_000
+
+
 class TopicFit:
     """One segment's fit: vocabulary, model and the review-level inputs."""
 
@@ -42,8 +45,12 @@ class TopicFit:
 
     @property
     def features(self) -> DataFrame | None:
+        """Count vectors, cached for the fit's passes, in partitions of about DOCS_PER_PARTITION reviews."""
         if self._features is None and self.vocab:
-            self._features = topics.term_features(self.terms, self.vocab).persist()
+            n = self.terms.count()
+            cap = max(1, self.spark.sparkContext.defaultParallelism * 4)
+            parts = max(1, min(cap, -(-n // DOCS_PER_PARTITION)))
+            self._features = topics.term_features(self.terms.repartition(parts, "review_id"), self.vocab).persist()
         return self._features
 
     @property
@@ -125,7 +132,7 @@ class Layers:
     # Staging
     @cached_property
     def stg_branches(self) -> DataFrame:
-        return clean.stage_branches(self.branches_enriched, self.run_ts)
+        return clean.stage_branches(self.branches_enriched, self.run_ts).persist()
 
     @cached_property
     def stg_reviews(self) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from branchlens import schemas
 from branchlens.functions import columns as C
-from branchlens.operators import clean, extract, quality, reports, sentiment, sketches, topics, warehouse
+from branchlens.operators import clean, extract, quality, reports, sentiment, sketches, topics
 from branchlens.plans import jobs
 from branchlens.plans.layers import Layers
 from branchlens.session import scratch_path
@@ -137,14 +137,14 @@ def dedup_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run's branch list from saved search pages: first card per bank and URL."""
     pages = _layers(spark, data_dir).table("saved_pages")
-    return extract.collect_branches(extract.branch_cards(pages))
+    return extract.collect_branches(extract.branch_cards(pages).persist())
 
 
 def collect_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run's raw reviews from saved review pages, attached to the collected branches."""
     pages = _layers(spark, data_dir).table("saved_pages")
-    branches = extract.collect_branches(extract.branch_cards(pages))
-    return extract.collect_reviews(extract.review_cards_with_time(pages), branches)
+    branches = extract.collect_branches(extract.branch_cards(pages).persist())
+    return extract.collect_reviews(extract.review_cards_with_time(pages).persist(), branches)
 
 
 def search_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

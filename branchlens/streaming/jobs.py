@@ -7,8 +7,8 @@ restarted query resumes where it stopped without losing or repeating rows.
 
 * Running aggregates (bank counts, weekly windows, the address lookup) use Spark's
   stateful aggregation in update mode; each batch publishes the keys it changed.
-* Review dedup keeps one "emitted" flag per review key in Spark's state store via
-  ``applyInPandasWithState``, so seen keys never expire and state stays per key.
+* Review dedup keeps each review key's first row in Spark's state store (a streaming
+  aggregation without watermark, so seen keys never expire) and emits new keys only.
 * Scoring, topic assignment and page extraction run the batch operators on each
   micro-batch inside ``foreachBatch``.
 """
@@ -18,14 +18,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from branchlens import schemas
 from branchlens.functions import columns as C
-from branchlens.operators import clean, extract, sentiment, topics
+from branchlens.operators import extract, sentiment, topics
 from branchlens.streaming.sink import BatchLog
 
 WEEK_START_OFFSET = "4 days"  # epoch windows start on Thursdays; Mondays are four days later
@@ -139,41 +137,33 @@ def upsert_address_map(spark: SparkSession, folder: str, work: str, max_files: i
 
 # Review dedup with per-key state ------------------------------------------------------------
 
-_DEDUP_VALUE_DDL = schemas.RAW_REVIEWS_DDL.replace("rating double", "_rating_text string")
-
-
-def _emit_first(key, pdfs, state):
-    """Emit the smallest-seq row of a review key the first time the key is seen.
-
-    The rating travels as text so that NaN and NULL stay distinct through pandas.
-    """
-    seen = state.exists
-    best = None
-    for pdf in pdfs:
-        if seen or pdf.empty:
-            continue
-        row = pdf.loc[[pdf["seq"].idxmin()]]
-        if best is None or int(row["seq"].iloc[0]) < int(best["seq"].iloc[0]):
-            best = row
-    if not seen and best is not None:
-        state.update((True,))
-        yield best.drop(columns=["_text50", "rating"], errors="ignore")
-
-
 def stream_review_dedup(spark: SparkSession, folder: str, work: str, max_files: int | None = None) -> DataFrame:
-    """Each review key emitted once, as its smallest-seq row; keys are remembered forever."""
+    """Each review key emitted once, as its smallest-seq row; keys are remembered forever.
+
+    Spark's state store keeps, per review key, the smallest-seq row seen so far
+    (a streaming aggregation in update mode, without a watermark, so keys never
+    expire). Rows arrive in seq order, so a key seen in an earlier batch had its
+    first row emitted then, and that row's seq is at most the largest seq emitted
+    so far; a key new in this batch has a smallest seq above every earlier seq.
+    The largest emitted seq is stored with each batch's commit, so a replayed batch
+    emits exactly the same rows.
+    """
     reviews = table_stream(spark, folder, "raw_reviews", schemas.RAW_REVIEWS_DDL, max_files)
-    keyed = reviews.withColumn("_text50", F.substring("review_text", 1, 50)).withColumn(
-        "_rating_text", F.col("rating").cast("string")
-    )
-    deduped = keyed.groupBy(*extract.REVIEW_KEY).applyInPandasWithState(
-        _emit_first, schemas.struct(_DEDUP_VALUE_DDL), "emitted boolean", "append",
-        GroupStateTimeout.NoTimeout,
-    ).withColumn("rating", F.col("_rating_text").cast("double")).select(*schemas.column_names(
-        schemas.RAW_REVIEWS_DDL))
+    cols = [c for c in schemas.column_names(schemas.RAW_REVIEWS_DDL) if c != "seq"]
+    keyed = reviews.withColumn("_text50", F.substring("review_text", 1, 50))
+    firsts = keyed.groupBy(*extract.REVIEW_KEY).agg(F.min(F.struct("seq", *cols)).alias("r"))
     log = BatchLog(spark, os.path.join(work, "deduped"), schemas.RAW_REVIEWS_DDL)
-    _run(deduped.writeStream.outputMode("append").option("checkpointLocation", os.path.join(work, "checkpoint"))
-         .foreachBatch(_publish(log)))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if log.committed(batch_id):
+            return
+        previous = log.max_meta(before=batch_id)
+        fresh = batch if previous is None else batch.where(F.col("r.seq") > F.lit(previous))
+        rows = fresh.select("r.*").select(*schemas.column_names(schemas.RAW_REVIEWS_DDL))
+        log.append(rows, batch_id, meta_max_of="seq")
+
+    _run(firsts.writeStream.outputMode("update").option("checkpointLocation", os.path.join(work, "checkpoint"))
+         .foreachBatch(handle))
     return log.read()
 
 

@@ -2,10 +2,8 @@
 
 import os
 import tempfile
-import time
 
 import pyarrow.parquet as pq
-import pytest
 
 from branchlens.operators import extract
 from branchlens.plans import queries
