@@ -206,3 +206,76 @@ def topic_mix_by_bank(review_topics: DataFrame, stg_reviews: DataFrame) -> DataF
         "bank_name", "topic_id", F.col("reviews").cast("long"),
         (F.col("reviews") / total).alias("share"), "avg_rating",
     )
+
+
+def sentiment_by_topic(review_topics: DataFrame, sentiment: DataFrame) -> DataFrame:
+    """Per topic of a fit: label shares and mean polarity of its assigned reviews.
+
+    Both inputs hold one row per review, so the join is a review-id join and the
+    topic grouping (a handful of keys) is reduced map-side before its shuffle.
+    """
+    j = review_topics.select("review_id", F.col("primary_topic").alias("topic_id")).join(
+        sentiment.select("review_id", "sentiment_label", "polarity_score"), "review_id"
+    )
+    lab = F.col("sentiment_label")
+    g = j.groupBy("topic_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(lab == "positive").alias("_pos"),
+        F.count_if(lab == "negative").alias("_neg"),
+        F.count_if(lab == "neutral").alias("_neu"),
+        F.avg("polarity_score").alias("avg_polarity"),
+    )
+    return g.select(
+        "topic_id", F.col("reviews").cast("long"),
+        (F.col("_pos") / F.col("reviews")).alias("positive_share"),
+        (F.col("_neg") / F.col("reviews")).alias("negative_share"),
+        (F.col("_neu") / F.col("reviews")).alias("neutral_share"),
+        "avg_polarity",
+    )
+
+
+def reviewer_bursts(stg_reviews: DataFrame, min_branches: int = 2) -> DataFrame:
+    """Named reviewers whose reviews dated in one week span several branch URLs.
+
+    A week starts on Monday. Counts are per (reviewer, week), so a prolific
+    reviewer is split across weeks; the distinct counts are planned by Spark as a
+    partial aggregation on (reviewer, week, branch) before the shuffle.
+    """
+    r = stg_reviews.select(
+        C.strip_ws("reviewer_name").alias("reviewer"), "branch_url", "bank_name",
+        F.date_trunc("week", "review_date_normalized").cast("date").alias("week_start"),
+    ).where(
+        F.col("reviewer").isNotNull() & ~F.col("reviewer").isin(*SKIPPED_REVIEWERS)
+        & F.col("week_start").isNotNull()
+    )
+    g = r.groupBy("reviewer", "week_start").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_distinct("branch_url").alias("branches"),
+        F.count_distinct("bank_name").alias("banks"),
+    )
+    return g.where(F.col("branches") >= min_branches).select(
+        "reviewer", "week_start", F.col("reviews").cast("long"), F.col("branches").cast("long"),
+        F.col("banks").cast("long"),
+    )
+
+
+def branch_rating_trend(stg_reviews: DataFrame) -> DataFrame:
+    """Per branch URL and month: volume, mean rating and its change from the branch's previous month.
+
+    The previous month is the branch's last earlier month with reviews. The lag
+    window is partitioned by branch URL and runs over the monthly aggregates, so a
+    busy branch contributes one row per month, never its raw reviews.
+    """
+    g = (
+        stg_reviews.where(F.col("branch_url").isNotNull() & F.col("review_date_normalized").isNotNull())
+        .groupBy("bank_name", "branch_url", F.date_format("review_date_normalized", "yyyy-MM").alias("year_month"))
+        .agg(F.count(F.lit(1)).alias("reviews"), C.exact_mean("rating").alias("_avg"))
+    )
+    w = Window.partitionBy("bank_name", "branch_url").orderBy("year_month")
+    prev = F.lag("_avg").over(w)
+    return g.select(
+        "bank_name", "branch_url", "year_month", F.col("reviews").cast("long"),
+        C.round_half_up("_avg", 6).alias("avg_rating"),
+        C.round_half_up(prev, 6).alias("prev_avg_rating"),
+        C.round_half_up(F.col("_avg") - prev, 6).alias("rating_change"),
+    )

@@ -381,6 +381,26 @@ GROUP BY reviewer
 HAVING count(DISTINCT branch_url) >= 2
 """)
 
+REVIEWER_BURSTS_SQL = _with(f"""
+SELECT reviewer, week_start, count(*) AS reviews, count(DISTINCT branch_url) AS branches,
+       count(DISTINCT bank_name) AS banks
+FROM (SELECT {_strip('reviewer_name')} AS reviewer, CAST(date_trunc('week', review_date_normalized) AS DATE)
+             AS week_start, * FROM stg_reviews)
+WHERE reviewer IS NOT NULL AND reviewer NOT IN ('', 'Anonymous', 'More') AND week_start IS NOT NULL
+GROUP BY reviewer, week_start
+HAVING count(DISTINCT branch_url) >= 2
+""")
+
+BRANCH_RATING_TREND_SQL = _with("""
+SELECT bank_name, branch_url, year_month, reviews, CAST(round(a, 6) AS DOUBLE) AS avg_rating,
+       CAST(round(p, 6) AS DOUBLE) AS prev_avg_rating, CAST(round(a - p, 6) AS DOUBLE) AS rating_change
+FROM (SELECT *, lag(a) OVER (PARTITION BY bank_name, branch_url ORDER BY year_month) AS p
+      FROM (SELECT bank_name, branch_url, strftime(review_date_normalized, '%Y-%m') AS year_month,
+                   count(*) AS reviews, avg(CAST(rating AS DECIMAL(20, 6))) AS a
+            FROM stg_reviews WHERE branch_url IS NOT NULL AND review_date_normalized IS NOT NULL
+            GROUP BY ALL))
+""")
+
 DIM_DATE_SQL = """
 SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id, CAST(d AS DATE) AS date_actual,
        CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month,
@@ -453,6 +473,8 @@ ALL = {
     "branch_leaderboard": BRANCH_LEADERBOARD_SQL,
     "listed_vs_actual_rating": LISTED_VS_ACTUAL_RATING_SQL,
     "repeat_reviewers": REPEAT_REVIEWERS_SQL,
+    "reviewer_bursts": REVIEWER_BURSTS_SQL,
+    "branch_rating_trend": BRANCH_RATING_TREND_SQL,
     "stream_bank_counts": STREAM_BANK_COUNTS_SQL,
     "stream_weekly_windows": STREAM_WEEKLY_WINDOWS_SQL,
     "upsert_address_map": UPSERT_ADDRESS_MAP_SQL,

@@ -343,6 +343,22 @@ def topic_mix_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.topic_mix_by_bank(l.review_topics, l.stg_reviews)
 
 
+def sentiment_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label mix and mean polarity per topic of the all-review fit, to name topics by tone."""
+    l = _layers(spark, data_dir)
+    return reports.sentiment_by_topic(l.review_topics, l.sentiment_analysis)
+
+
+def reviewer_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewers whose reviews of one week span several branches (a planted-review audit)."""
+    return reports.reviewer_bursts(_layers(spark, data_dir).stg_reviews)
+
+
+def branch_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean rating per branch and its change from the branch's previous month."""
+    return reports.branch_rating_trend(_layers(spark, data_dir).stg_reviews)
+
+
 # Sketches and near duplicates -------------------------------------------------------
 
 def approx_unique_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
