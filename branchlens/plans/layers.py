@@ -9,6 +9,7 @@ then reused, so a query only pays for the layers it needs.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,11 +46,17 @@ class TopicFit:
 
     @property
     def features(self) -> DataFrame | None:
-        """Count vectors, cached for the fit's passes, in partitions of about DOCS_PER_PARTITION reviews."""
+        """Count vectors, cached for the fit's passes.
+
+        Every pass of the fit is one job over these partitions, so there are at least
+        as many as task slots (all cores work on every pass), more when partitions
+        would exceed about DOCS_PER_PARTITION reviews, and at most four per slot so a
+        pass does not pay for thousands of tiny tasks.
+        """
         if self._features is None and self.vocab:
             n = self.terms.count()
-            cap = max(1, self.spark.sparkContext.defaultParallelism * 4)
-            parts = max(1, min(cap, -(-n // DOCS_PER_PARTITION)))
+            slots = max(1, self.spark.sparkContext.defaultParallelism)
+            parts = min(4 * slots, max(slots, -(-n // DOCS_PER_PARTITION)))
             self._features = topics.term_features(self.terms.repartition(parts, "review_id"), self.vocab).persist()
         return self._features
 
@@ -160,11 +167,24 @@ class Layers:
     def review_topics(self) -> DataFrame:
         return self.topic_fit(None, 15).assignments()
 
+    def fit_segments(self) -> list[TopicFit]:
+        """The positive, negative and all-review fits, fitted concurrently.
+
+        The fits are independent, and each pass of one fit ends with a few straggling
+        tasks and driver-side work; submitting the three fits' jobs at once lets the
+        scheduler fill those idle task slots with the other fits' tasks. Vocabularies
+        are built first, one after another, so the shared term table is computed once.
+        """
+        fits = [self.topic_fit(label, k) for label, k in topics.SEGMENTS]
+        with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+            list(pool.map(lambda f: f.model, fits))
+        return fits
+
     @cached_property
     def topics(self) -> DataFrame:
         out = None
-        for label, k in topics.SEGMENTS:
-            d = self.topic_fit(label, k).describe()
+        for fit in self.fit_segments():
+            d = fit.describe()
             out = d if out is None else out.unionByName(d)
         return out
 
