@@ -32,12 +32,12 @@ _SESSION_CONF = {
 
 
 def get_spark(master: str | None = None, shuffle_partitions: int | None = None,
-              app_name: str = "branchlens") -> SparkSession:
-    """Build or reuse a session with the settings the jobs expect."""
+              app_name: str = "branchlens", conf: dict[str, str] | None = None) -> SparkSession:
+    """Build or reuse a session with the settings the jobs expect, plus any ``conf``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in _SESSION_CONF.items():
+    for key, value in {**_SESSION_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
