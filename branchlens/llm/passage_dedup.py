@@ -4,11 +4,12 @@ Suffixes start at minimisers: of every ``SPAN`` neighbouring grams of ``GRAM`` w
 with the smallest hash. Where a passage of ``PASSAGE`` words occurs twice, both places pick
 the same minimiser inside it, so one suffix in about eighteen is enough to find all repeats.
 
-Suffixes whose first gram occurs once are dropped after a count. The others meet by that
-gram, are sorted by the words that follow and compared with their neighbours; then they are
-extended word by word to the left, sorted anew and compared again. Each suffix remembers in
-a bit mask which of the windows around it occur elsewhere, and before which place. Groups
-larger than ``BLOCK`` are dealt out as pairs of blocks, whose masks add up.
+Suffixes whose first gram occurs once are dropped after a count. Those with the same words on
+both sides are then counted as one kind, so that copies and endless repetition cost little.
+The kinds meet by their gram, are sorted by the words that follow and compared with their
+neighbours; then they are extended word by word to the left, sorted anew and compared again.
+Bit masks say which of the windows around a kind occur elsewhere, and earlier. Groups larger
+than ``BLOCK`` are dealt out as pairs of blocks, whose masks add up.
 """
 
 from __future__ import annotations
@@ -90,40 +91,43 @@ def _with_context(docs: DataFrame) -> DataFrame:
                 around = np.where(fits, windows[np.clip(begin, 0, len(windows) - 1)], np.uint64(0))
                 raw = np.ascontiguousarray(around).view(f"S{8 * SPAN}") if len(around) else around
                 context = pa.FixedSizeBinaryArray.from_buffers(pa.binary(8 * SPAN), len(around), [None, pa.py_buffer(raw)]).cast(pa.binary())
+                kind = np.zeros(len(around), np.uint64)
+                for s in range(SPAN):
+                    kind = mix(kind * _TURN + around[:, s])
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id").take(pa.array(row)), pa.array(place.astype("i4")), found.flatten().field("gram"), found.flatten().field("deal"),
-                     context], names=["doc_id", "place", "gram", "deal", "context"])
+                    [rows.column("doc_id").take(pa.array(row)), pa.array(place.astype("i4")), found.flatten().field("gram"),
+                     pa.array(kind.view("i8")), context], names=["doc_id", "place", "gram", "kind", "context"])
 
-    return docs.mapInArrow(run, "doc_id long, place int, gram long, deal int, context binary")
+    return docs.mapInArrow(run, "doc_id long, place int, gram long, kind long, context binary")
 
 
-def _compared(suffixes: DataFrame) -> DataFrame:
-    """Bit s of ``again``: window s occurs elsewhere too; of ``later``: it has occurred before."""
+def _compared(kinds: DataFrame) -> DataFrame:
+    """Bit s of ``again``: window s occurs in another kind too; of ``later``: in one that begins earlier."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_keys(batches, ("gram", "deal")):
-            doc, place = rows.column("doc_id").to_numpy(), rows.column("place").to_numpy()
-            deal = rows.column("deal").to_numpy().astype(np.uint64)
-            order = np.lexsort((place, doc))
+            kind, deal = rows.column("kind").to_numpy(), rows.column("deal").to_numpy().astype(np.uint64)
+            order = np.lexsort((rows.column("place").to_numpy(), rows.column("doc_id").to_numpy()))
             around = np.frombuffer(b"".join(rows.column("context").to_pylist()), "u8").reshape(-1, SPAN)
-            again, later = np.zeros(len(doc), np.int64), np.zeros(len(doc), np.int64)
+            again, later = np.zeros(len(kind), np.int64), np.zeros(len(kind), np.int64)
             for s in range(SPAN):
                 # The array of the suffixes extended by s words: equal ones are neighbours, in order of place.
                 key = np.where(around[:, s] == 0, np.uint64(0), mix(around[:, s] + deal))[order]
                 array = order[np.argsort(key, kind="stable")]
                 left, right = array[:-1], array[1:]
                 same = (around[left, s] == around[right, s]) & (deal[left] == deal[right]) & (around[left, s] != 0)
-                same &= (doc[left] != doc[right]) | (place[left] != place[right])
                 bit = np.int64(1 << s)
                 again[left[same]] |= bit
                 again[right[same]] |= bit
                 later[right[same]] |= bit
             hit = again != 0
             if hit.any():
-                yield pa.RecordBatch.from_arrays([pa.array(x[hit]) for x in (doc, place, again, later)], names=["doc_id", "place", "again", "later"])
+                yield pa.RecordBatch.from_arrays([pa.array(x[hit]) for x in (kind, again, later)], names=["kind", "again", "later"])
 
-    grouped = suffixes.repartition("gram", "deal").sortWithinPartitions("gram", "deal")
-    return grouped.mapInArrow(run, "doc_id long, place int, again long, later long")
+    columns = "gram", "deal", "kind", "doc_id", "place", "context"
+    grouped = kinds.repartition("gram", "deal").sortWithinPartitions("gram", "deal").select(*columns)
+    found = grouped.mapInArrow(run, "kind long, again long, later long")
+    return found.groupBy("kind").agg(F.bit_or("again").alias("again"), F.bit_or("later").alias("later"))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -137,10 +141,24 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     as one place: they are no repeats of each other.
     """
     docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    found = dealt(_suffixes(docs).checkpoint(), "gram", F.xxhash64("doc_id", "place"), BLOCK)
-    by_doc = found.groupBy("doc_id").agg(F.collect_list(F.struct("place", "gram", F.col("deal").cast("int").alias("deal"))).alias("found"))
-    masks = _compared(_with_context(docs.join(by_doc, "doc_id").select("doc_id", "text", "found")))
-    joined = masks.groupBy("doc_id", "place").agg(F.bit_or("again").alias("again"), F.bit_or("later").alias("later"))
+    suffixes = _suffixes(docs).checkpoint()
+    common = suffixes.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    by_doc = suffixes.join(common, "gram").groupBy("doc_id").agg(F.collect_list(F.struct("place", "gram")).alias("found"))
+    around = _with_context(docs.join(by_doc, "doc_id").select("doc_id", "text", "found"))
+    place = F.struct("doc_id", "place")
+    kinds = around.groupBy("kind").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.first("gram").alias("gram"), F.first("context").alias("context"))
+    # ``whole`` marks the windows that a kind has at all: those of its second place on have all occurred before.
+    whole = F.aggregate(F.sequence(F.lit(0), F.lit(SPAN - 1)), F.lit(0).cast("long"), lambda m, s: m.bitwiseOR(F.when(
+        F.substring("context", s * 8 + 1, F.lit(8)) != F.lit(bytes(8)), F.call_function("shiftleft", F.lit(1).cast("long"), s)).otherwise(0)))
+    kinds = kinds.select("kind", "gram", "context", "first.*", (F.col("first") != F.col("last")).alias("many"), whole.alias("whole")).checkpoint()
+    masks = _compared(dealt(kinds.select("kind", "gram", "context", "doc_id", "place"), "gram", F.col("kind"), BLOCK))
+    told = kinds.select("kind", F.col("doc_id").alias("first_doc"), F.col("place").alias("first_place"), "many", "whole").join(masks, "kind", "left")
+    told = told.where("many or again is not null")
+    none = F.lit(0).cast("long")
+    first = (F.col("doc_id") == F.col("first_doc")) & (F.col("place") == F.col("first_place"))
+    joined = around.select("doc_id", "place", "kind").join(told, "kind").select(
+        "doc_id", "place", F.when(F.col("many"), F.col("whole")).otherwise(F.coalesce("again", none)).alias("again"),
+        F.when(first, F.coalesce("later", none)).otherwise(F.col("whole")).alias("later"))
     return _spans(joined.groupBy("doc_id").agg(F.collect_list(F.struct("place", "again", "later")).alias("masks")))
 
 
