@@ -27,8 +27,9 @@ _ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]
 
 # Relative review dates such as "3 months ago" or "an hour ago".
 _RELATIVE = r"^(a|an|[0-9]+)\s+([a-z]+)"
-# Larger counts than this cannot name a date in range and give NULL.
-_MAX_RELATIVE = 1_000_000
+# Steps that reach back through all years from 9999 to 1; larger counts have no date.
+_CALENDAR_STEPS = {"year": 9_999, "month": 119_988, "week": 521_723, "day": 3_652_059, "hour": 87_649_416,
+                   "minute": 5_258_964_960}
 
 
 def col(c) -> Column:
@@ -133,7 +134,8 @@ def normalize_relative_date(review_date, base_ts) -> Column:
     NULL, '', 'today' and 'now' give the base date and 'yesterday' the day before.
     "<n|a|an> <word>" steps back by the first unit the word contains (year, month,
     week, day, hour, minute): years and months by calendar steps clamped to the month
-    end, hours and minutes from the timestamp. Anything else gives the base date.
+    end, hours and minutes from the timestamp. A date before year 1 gives NULL, anything
+    else the base date.
     """
     t, n, unit = relative_date_parts(review_date)
     return _relative_date_rule(t, n, unit, col(base_ts))
@@ -141,22 +143,26 @@ def normalize_relative_date(review_date, base_ts) -> Column:
 
 def _relative_date_rule(t: Column, n: Column, unit: Column, base_ts: Column) -> Column:
     base = F.to_date(base_ts)
-    n_ok = n.isNotNull() & (n <= _MAX_RELATIVE)
-    ni = n.cast("int")
+    n_ok = F.lit(False)
+    for name, most in _CALENDAR_STEPS.items():
+        n_ok = n_ok | ((unit == name) & (n <= most))
+    n = F.when(n_ok, n)
+    ni = F.when(unit != "minute", n).cast("int")
     stepped = (
         F.when(unit == "year", F.add_months(base, -ni * 12))
         .when(unit == "month", F.add_months(base, -ni))
         .when(unit == "week", F.date_sub(base, ni * 7))
         .when(unit == "day", F.date_sub(base, ni))
         .when(unit == "hour", F.to_date(F.timestamp_add("HOUR", -ni, base_ts)))
-        .when(unit == "minute", F.to_date(F.timestamp_add("MINUTE", -ni, base_ts)))
+        .when(unit == "minute", F.to_date(F.timestamp_add(
+            "MINUTE", -(n % 60).cast("int"), F.timestamp_add("HOUR", -F.floor(n / 60).cast("int"), base_ts))))
     )
     return (
         F.when(base_ts.isNull(), F.lit(None).cast("date"))
         .when(t.isNull() | t.isin("", "today", "now"), base)
         .when(t == "yesterday", F.date_sub(base, 1))
         .when(unit.isNull(), base)
-        .when(n_ok, stepped)
+        .when(stepped >= F.lit("0001-01-01").cast("date"), stepped)
     )
 
 

@@ -86,14 +86,16 @@ dated AS (
          WHEN _t IS NULL OR _t IN ('', 'today', 'now') THEN CAST(_base AS DATE)
          WHEN _t = 'yesterday' THEN CAST(_base AS DATE) - 1
          WHEN _unit IS NULL THEN CAST(_base AS DATE)
-         WHEN _n > 1000000 THEN NULL
+         WHEN _n / CASE _unit WHEN 'year' THEN 1 WHEN 'month' THEN 12 WHEN 'week' THEN 52.1 WHEN 'day' THEN 365.2
+              WHEN 'hour' THEN 8765.8 ELSE 525949.2 END >= 9999 THEN NULL
          WHEN _unit = 'year' THEN CAST(CAST(_base AS DATE) - to_months(CAST(_n * 12 AS INTEGER)) AS DATE)
          WHEN _unit = 'month' THEN CAST(CAST(_base AS DATE) - to_months(CAST(_n AS INTEGER)) AS DATE)
          WHEN _unit = 'week' THEN CAST(_base AS DATE) - CAST(_n * 7 AS INTEGER)
          WHEN _unit = 'day' THEN CAST(_base AS DATE) - CAST(_n AS INTEGER)
          WHEN _unit = 'hour' THEN CAST(_base - to_hours(CAST(_n AS BIGINT)) AS DATE)
          WHEN _unit = 'minute' THEN CAST(_base - to_minutes(CAST(_n AS BIGINT)) AS DATE)
-    END AS review_date_normalized
+    END AS _stepped,
+    CASE WHEN _stepped >= DATE '0001-01-01' THEN _stepped END AS review_date_normalized
   FROM parts3
 ),
 cleaned AS (

@@ -145,6 +145,9 @@ def load_staging(store: TableStore, branches_enriched: DataFrame, reviews_cleane
         log.warning("staging check %s.%s: %d violations", row["table_name"], row["rule"], row["violations"])
     for row in quality.load_verification(b, r).collect():
         log.info("loaded %s: %d rows, first ids %s", row["table_name"], row["row_count"], row["sample_ids"])
+    for name, staged in (("stg_branches", b), ("stg_reviews", r)):
+        for row in staged.where("id <= 5").collect():
+            log.info("sample of %s: %s", name, row.asDict())
     return store.spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
@@ -174,7 +177,7 @@ def topic_job(store: TableStore, stop_words: DataFrame, lemmas: DataFrame,
     layers.__dict__["sentiment_analysis"] = store.read("analytics", "sentiment_analysis")
     new_topics = layers.topics
     assignments = layers.review_topics
-    previous = store.read("analytics", "topics") if store.exists("analytics", "topics") else None
+    previous = store.read("analytics", "topics", any_run=True) if store.exists("analytics", "topics") else None
     combined = new_topics
     if previous is not None:
         kept = previous.where(~F.col("created_at").eqNullSafe(C.ts_literal(run_ts)))
@@ -229,8 +232,8 @@ def weekly_run(spark: SparkSession, pages: DataFrame, lexicon: DataFrame, stop_w
     recorded; a rerun with the same ``run_ts`` skips finished steps and reads their
     tables. ``stop_after`` stops after the named step (for drills of a restart).
     """
-    store = TableStore(spark, os.path.join(root, "store"))
     run_key = files.run_stamp(run_ts)
+    store = TableStore(spark, os.path.join(root, "store"), run_key)
     out_dir = os.path.join(root, "files", run_key)
     done = store.finished_steps(run_key)
     counts: dict[str, int] = {}
@@ -243,7 +246,7 @@ def weekly_run(spark: SparkSession, pages: DataFrame, lexicon: DataFrame, stop_w
             raise StepFailed(f"stopped after {name}")
 
     def collect():
-        res = collect_run(pages, os.path.join(out_dir, f"collect-{_attempt()}"))
+        res = collect_run(pages, os.path.join(out_dir, f"collect-{_attempt()}"), run_ts)
         store.replace(res["raw_branches"], "raw", "raw_branches")
         store.replace(res["raw_reviews"], "raw", "raw_reviews")
 
@@ -272,10 +275,10 @@ def weekly_run(spark: SparkSession, pages: DataFrame, lexicon: DataFrame, stop_w
         sentiment_job(store, lexicon)
 
     def model_topics():
-        topic_job(store, stop_words, lemmas)
+        topic_job(store, stop_words, lemmas, run_ts)
 
     def build():
-        warehouse_job(store)
+        warehouse_job(store, run_ts)
 
     def checks():
         fact = store.read("warehouse", "fact_reviews")

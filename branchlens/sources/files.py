@@ -120,16 +120,13 @@ def list_run_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def locate_run_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest run stamp's branch and review directories; raises when there are none."""
+    """The branch and review directories of the newest run that has both; raises when there is none."""
     runs = list_run_files(spark, folder)
-    newest = runs.groupBy("kind").agg(F.max_by(F.struct("stamp", "path"), "stamp").alias("r")).select(
-        "kind", "r.stamp", "r.path"
-    )
-    found = {r["kind"]: r for r in newest.collect()}
-    missing = [k for k in ("branches", "reviews") if k not in found]
-    if missing:
-        raise FileNotFoundError(f"no collection run files for {', '.join(missing)} in {folder}")
-    return newest
+    whole = runs.groupBy("stamp").agg(F.count_distinct("kind").alias("kinds")).where("kinds = 2")
+    newest = whole.agg(F.max("stamp")).first()[0]
+    if newest is None:
+        raise FileNotFoundError(f"no collection run with both branch and review files in {folder}")
+    return runs.where(F.col("stamp") == newest).groupBy("kind", "stamp").agg(F.max("path").alias("path"))
 
 
 def address_map_to_json(address_map: DataFrame, path: str) -> str:

@@ -1,7 +1,7 @@
 """Structured Streaming versions of the incremental jobs.
 
-Sources are folders where new Parquet files of a table land (``<table>*.parquet``);
-files are taken oldest first, ``max_files`` per micro-batch. Every query keeps its
+Sources are folders where a table lands as Parquet: files named ``<table>*.parquet``, or
+part files in a directory of that name. Files are taken oldest first, ``max_files`` per micro-batch. Every query keeps its
 progress and state in a checkpoint folder, and publishes through ``BatchLog``, so a
 restarted query resumes where it stopped without losing or repeating rows.
 
@@ -31,11 +31,11 @@ WEEK_START_OFFSET = "4 days"  # epoch windows start on Thursdays; Mondays are fo
 
 def table_stream(spark: SparkSession, folder: str, table: str, ddl: str,
                  max_files: int | None = None) -> DataFrame:
-    """A stream of the rows of ``<table>*.parquet`` files arriving in ``folder``."""
-    reader = spark.readStream.schema(schemas.struct(ddl)).option("pathGlobFilter", f"{table}*.parquet")
+    """A stream of the rows arriving in ``folder`` as ``<table>*.parquet``, single files or directories."""
+    reader = spark.readStream.schema(schemas.struct(ddl))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, f"{table}*.parquet"))
 
 
 def _run(stream_writer, available_now: bool = True):
@@ -138,31 +138,27 @@ def upsert_address_map(spark: SparkSession, folder: str, work: str, max_files: i
 # Review dedup with per-key state ------------------------------------------------------------
 
 def stream_review_dedup(spark: SparkSession, folder: str, work: str, max_files: int | None = None) -> DataFrame:
-    """Each review key emitted once, as its smallest-seq row; keys are remembered forever.
-
-    Spark's state store keeps, per review key, the smallest-seq row seen so far
-    (a streaming aggregation in update mode, without a watermark, so keys never
-    expire). Rows arrive in seq order, so a key seen in an earlier batch had its
-    first row emitted then, and that row's seq is at most the largest seq emitted
-    so far; a key new in this batch has a smallest seq above every earlier seq.
-    The largest emitted seq is stored with each batch's commit, so a replayed batch
-    emits exactly the same rows.
+    """Each review key emitted once, as the smallest-seq row of the batch that brought it.
+
+    Spark's state store keeps, per review key, when its first batch began (a streaming
+    aggregation in update mode, without a watermark, so keys never expire). A batch
+    emits the keys that it saw first, whatever order files arrive in. Spark logs each
+    batch's time, so a replayed batch emits exactly the same rows.
     """
     reviews = table_stream(spark, folder, "raw_reviews", schemas.RAW_REVIEWS_DDL, max_files)
     cols = [c for c in schemas.column_names(schemas.RAW_REVIEWS_DDL) if c != "seq"]
     keyed = reviews.withColumn("_text50", F.substring("review_text", 1, 50))
-    firsts = keyed.groupBy(*extract.REVIEW_KEY).agg(F.min(F.struct("seq", *cols)).alias("r"))
+    firsts = keyed.withColumn("_batch_time", F.current_timestamp()).groupBy(*extract.REVIEW_KEY).agg(
+        F.min(F.struct("_batch_time", "seq", *cols)).alias("r"))
+    fresh = firsts.where(F.col("r._batch_time") == F.current_timestamp())
     log = BatchLog(spark, os.path.join(work, "deduped"), schemas.RAW_REVIEWS_DDL)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
             return
-        previous = log.max_meta(before=batch_id)
-        fresh = batch if previous is None else batch.where(F.col("r.seq") > F.lit(previous))
-        rows = fresh.select("r.*").select(*schemas.column_names(schemas.RAW_REVIEWS_DDL))
-        log.append(rows, batch_id, meta_max_of="seq")
+        log.append(batch.select("r.*").select(*schemas.column_names(schemas.RAW_REVIEWS_DDL)), batch_id)
 
-    _run(firsts.writeStream.outputMode("update").option("checkpointLocation", os.path.join(work, "checkpoint"))
+    _run(fresh.writeStream.outputMode("update").option("checkpointLocation", os.path.join(work, "checkpoint"))
          .foreachBatch(handle))
     return log.read()
 

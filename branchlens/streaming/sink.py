@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_COMMIT_DDL = "batch_id bigint, path string, committed_at timestamp_ntz, meta bigint"
+_COMMIT_DDL = "batch_id bigint, path string, committed_at timestamp_ntz"
 
 
 class BatchLog:
@@ -37,30 +37,15 @@ class BatchLog:
         c = self._commits()
         return c is not None and c.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def append(self, df: DataFrame, batch_id: int, meta_max_of: str | None = None) -> None:
-        """Write one batch's rows.
-
-        With ``meta_max_of``, the largest value of that column among the written rows
-        is kept with the commit (see ``max_meta``); it is read back from the written
-        files, so the batch itself is computed once.
-        """
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        """Write one batch's rows, unless they are already there."""
         if self.committed(batch_id):
             return
         path = f"{self.root}/data/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
-        meta = None
-        if meta_max_of is not None:
-            meta = self.spark.read.parquet(path).agg(F.max(meta_max_of)).first()[0]
-        rec = self.spark.createDataFrame([(batch_id, path, _dt.datetime.now(), meta)], _COMMIT_DDL)
+        rec = self.spark.createDataFrame([(batch_id, path, _dt.datetime.now())], _COMMIT_DDL)
         rec.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
 
-    def max_meta(self, before: int) -> int | None:
-        """Largest ``meta`` recorded by the batches with an id below ``before``."""
-        c = self._commits()
-        if c is None:
-            return None
-        return c.where(F.col("batch_id") < before).agg(F.max("meta")).first()[0]
-
     def _paths(self, before: int | None = None) -> list[tuple[int, str]]:
         c = self._commits()
         if c is None:

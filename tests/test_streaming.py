@@ -76,3 +76,21 @@ def test_sentiment_stream_matches_batch_rule(spark, tiny):
     want = S.score_review_batch(raw, lex)
     cols = ["seq", "sentiment_label", "polarity_score", "subjectivity_score"]
     assert key_rows(got, cols) == key_rows(want, cols)
+
+
+def test_tables_as_directories_and_files_in_any_order(spark, sf001, tmp_path):
+    """A table written as part files streams like a single file, and late files lose no review key."""
+    reviews = spark.read.parquet(os.path.join(sf001, "raw_reviews.parquet")).limit(400).persist()
+    half = reviews.approxQuantile("seq", [0.5], 0.0)[0]
+    keys = None
+    for name, parts in (("dir", ["seq >= 0"]), ("late", [f"seq > {half}", f"seq <= {half}"])):
+        folder = tmp_path / name
+        for i, part in enumerate(parts):
+            reviews.where(part).write.parquet(str(folder / f"raw_reviews-{i}.parquet"))
+            for file in (folder / f"raw_reviews-{i}.parquet").glob("part-*"):
+                os.utime(file, (1_700_000_000 + i, 1_700_000_000 + i))
+        found = S.stream_review_dedup(spark, str(folder), str(tmp_path / f"work-{name}"), max_files=1)
+        distinct = found.selectExpr("*", "substring(review_text, 1, 50) AS _text50").select(*extract.REVIEW_KEY).distinct().count()
+        assert found.count() == distinct > 0
+        assert keys in (None, distinct)
+        keys = distinct
