@@ -1,6 +1,7 @@
 """Vocabulary and counts against plain Python, LDA laws, and the resumable weekly run."""
 
 import collections
+import datetime as dt
 import re
 import tempfile
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from branchlens.operators import topics as T
 from branchlens.plans import jobs
 from branchlens.plans.layers import Layers
+from branchlens.session import DEFAULT_RUN_TS
 from branchlens.sources.tables import read_table
 
 WORD = re.compile(r"[^\W]{2,}")
@@ -62,6 +64,9 @@ def test_weekly_run_resumes_to_the_same_tables(spark, tiny):
         jobs.weekly_run(spark, *args, root, stop_after="load_staging")
     resumed = {r["table_name"]: r["row_count"] for r in jobs.weekly_run(spark, *args, root).collect()}
     rerun = {r["table_name"]: r["row_count"] for r in jobs.weekly_run(spark, *args, root).collect()}
+    week_after = {r["table_name"]: r["row_count"] for r in
+                  jobs.weekly_run(spark, *args, root, DEFAULT_RUN_TS + dt.timedelta(days=7)).collect()}
+    assert week_after == rerun | {"dim_date": week_after["dim_date"]} and week_after["topics"] > 0
     fresh = {r["table_name"]: r["row_count"] for r in
              jobs.weekly_run(spark, *args, tempfile.mkdtemp(prefix="run-weekly-")).collect()}
     assert resumed == fresh == rerun
