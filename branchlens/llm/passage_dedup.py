@@ -60,48 +60,54 @@ def _minimisers(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return picked, grams[picked]
 
 
+def _around(words: Words, row: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hashes of the windows around each place: window s starts s words before it; 0 where the text has none."""
+    windows = np.append(_runs(words.hashes, PASSAGE), np.zeros(PASSAGE, np.uint64))
+    begin = at[:, None] - np.arange(SPAN)
+    fits = (begin >= words.first[row][:, None]) & (begin + PASSAGE <= words.first[row + 1][:, None])
+    return np.where(fits, windows[np.clip(begin, 0, len(windows) - 1)], np.uint64(0))
+
+
 def _suffixes(docs: DataFrame) -> DataFrame:
+    """The kept suffixes with their first gram, a hash of the words around, and a bit for each window they have."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, "text"):
                 words = words_of(rows.column("text"))
                 at, grams = _minimisers(words)
                 row = np.searchsorted(words.first, at, side="right") - 1
+                around, kind, whole = _around(words, row, at), np.zeros(len(at), np.uint64), np.zeros(len(at), np.int64)
+                for s in range(SPAN):
+                    kind = mix(kind * _TURN + around[:, s])
+                    whole |= (around[:, s] != 0).astype(np.int64) << s
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id").take(pa.array(row)), pa.array((at - words.first[row]).astype("i4")), pa.array(grams.view("i8"))],
-                    names=["doc_id", "place", "gram"])
+                    [rows.column("doc_id").take(pa.array(row)), pa.array((at - words.first[row]).astype("i4")), pa.array(grams.view("i8")),
+                     pa.array(kind.view("i8")), pa.array(whole)], names=["doc_id", "place", "gram", "kind", "whole"])
 
-    return docs.mapInArrow(run, "doc_id long, place int, gram long")
+    return docs.mapInArrow(run, "doc_id long, place int, gram long, kind long, whole long")
 
 
 def _with_context(docs: DataFrame) -> DataFrame:
-    """The window hashes around each place: window s starts s words before it; 0 where the text has none."""
+    """The window hashes of the places listed in ``found``."""
+    names = "gram", "deal", "kind"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, "text"):
-                words = words_of(rows.column("text"))
-                windows = np.append(_runs(words.hashes, PASSAGE), np.zeros(PASSAGE, np.uint64))
-                found = rows.column("found")
+                words, found = words_of(rows.column("text")), rows.column("found")
                 row = np.repeat(np.arange(rows.num_rows), np.diff(np.asarray(found.offsets)))
                 place = np.asarray(found.flatten().field("place")).astype("i8")
-                at = words.first[row] + place
-                begin = at[:, None] - np.arange(SPAN)
-                fits = (begin >= words.first[row][:, None]) & (begin + PASSAGE <= words.first[row + 1][:, None])
-                around = np.where(fits, windows[np.clip(begin, 0, len(windows) - 1)], np.uint64(0))
-                raw = np.ascontiguousarray(around).view(f"S{8 * SPAN}") if len(around) else around
-                context = pa.FixedSizeBinaryArray.from_buffers(pa.binary(8 * SPAN), len(around), [None, pa.py_buffer(raw)]).cast(pa.binary())
-                kind = np.zeros(len(around), np.uint64)
-                for s in range(SPAN):
-                    kind = mix(kind * _TURN + around[:, s])
+                around = _around(words, row, words.first[row] + place)
+                context = pa.array([a.tobytes() for a in around], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id").take(pa.array(row)), pa.array(place.astype("i4")), found.flatten().field("gram"),
-                     pa.array(kind.view("i8")), context], names=["doc_id", "place", "gram", "kind", "context"])
+                    [rows.column("doc_id").take(pa.array(row)), pa.array(place.astype("i4")), *(found.flatten().field(n) for n in names), context],
+                    names=["doc_id", "place", *names, "context"])
 
-    return docs.mapInArrow(run, "doc_id long, place int, gram long, kind long, context binary")
+    return docs.mapInArrow(run, "doc_id long, place int, gram long, deal int, kind long, context binary")
 
 
-def _compared(kinds: DataFrame) -> DataFrame:
+def _compared(suffixes: DataFrame) -> DataFrame:
     """Bit s of ``again``: window s occurs in another kind too; of ``later``: in one that begins earlier."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +131,7 @@ def _compared(kinds: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(x[hit]) for x in (kind, again, later)], names=["kind", "again", "later"])
 
     columns = "gram", "deal", "kind", "doc_id", "place", "context"
-    grouped = kinds.repartition("gram", "deal").sortWithinPartitions("gram", "deal").select(*columns)
+    grouped = suffixes.repartition("gram", "deal").sortWithinPartitions("gram", "deal").select(*columns)
     found = grouped.mapInArrow(run, "kind long, again long, later long")
     return found.groupBy("kind").agg(F.bit_or("again").alias("again"), F.bit_or("later").alias("later"))
 
@@ -141,24 +147,21 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     as one place: they are no repeats of each other.
     """
     docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    suffixes = _suffixes(docs).checkpoint()
+    suffixes = _suffixes(docs)
     common = suffixes.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    by_doc = suffixes.join(common, "gram").groupBy("doc_id").agg(F.collect_list(F.struct("place", "gram")).alias("found"))
-    around = _with_context(docs.join(by_doc, "doc_id").select("doc_id", "text", "found"))
+    suffixes = suffixes.join(common, "gram").select("doc_id", "place", "gram", "kind", "whole").checkpoint()
     place = F.struct("doc_id", "place")
-    kinds = around.groupBy("kind").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.first("gram").alias("gram"), F.first("context").alias("context"))
-    # ``whole`` marks the windows that a kind has at all: those of its second place on have all occurred before.
-    whole = F.aggregate(F.sequence(F.lit(0), F.lit(SPAN - 1)), F.lit(0).cast("long"), lambda m, s: m.bitwiseOR(F.when(
-        F.substring("context", s * 8 + 1, F.lit(8)) != F.lit(bytes(8)), F.call_function("shiftleft", F.lit(1).cast("long"), s)).otherwise(0)))
-    kinds = kinds.select("kind", "gram", "context", "first.*", (F.col("first") != F.col("last")).alias("many"), whole.alias("whole")).checkpoint()
-    masks = _compared(dealt(kinds.select("kind", "gram", "context", "doc_id", "place"), "gram", F.col("kind"), BLOCK))
-    told = kinds.select("kind", F.col("doc_id").alias("first_doc"), F.col("place").alias("first_place"), "many", "whole").join(masks, "kind", "left")
-    told = told.where("many or again is not null")
+    kinds = suffixes.groupBy("kind", "gram", "whole").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    # Only the first place of each kind is compared, and only if its gram has other kinds.
+    met = dealt(kinds.select("kind", "gram", "first.*"), "gram", F.col("kind"), BLOCK)
+    by_doc = met.groupBy("doc_id").agg(F.collect_list(F.struct("place", "gram", F.col("deal").cast("int").alias("deal"), "kind")).alias("found"))
+    masks = _compared(_with_context(docs.join(by_doc, "doc_id").select("doc_id", "text", "found")))
+    told = kinds.select("kind", "first", (F.col("first") != F.col("last")).alias("many")).join(masks, "kind", "left").where("many or again is not null")
+    # All windows of a kind with several places are repeated, and from its second place on they have occurred before.
     none = F.lit(0).cast("long")
-    first = (F.col("doc_id") == F.col("first_doc")) & (F.col("place") == F.col("first_place"))
-    joined = around.select("doc_id", "place", "kind").join(told, "kind").select(
+    joined = suffixes.join(told, "kind").select(
         "doc_id", "place", F.when(F.col("many"), F.col("whole")).otherwise(F.coalesce("again", none)).alias("again"),
-        F.when(first, F.coalesce("later", none)).otherwise(F.col("whole")).alias("later"))
+        F.when(place == F.col("first"), F.coalesce("later", none)).otherwise(F.col("whole")).alias("later"))
     return _spans(joined.groupBy("doc_id").agg(F.collect_list(F.struct("place", "again", "later")).alias("masks")))
 
 
