@@ -4,7 +4,7 @@ Each file holds the ids of a run of documents, packed without gaps into sequence
 length. A sequence is a row of three columns:
 
 * ``ids``: its token ids, a fixed-size list,
-* ``mask``: 1 for a token, 0 for padding, a fixed-size list of the same length,
+* ``mask``: true for a token, false for padding, a fixed-size list of the same length,
 * ``ends``: the documents that end in it, each with the position after its last token.
 
 Only the last sequence of a file is padded. Fixed-size lists lie in one flat buffer, so a
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -55,8 +56,9 @@ class WordEncoder:
         if len(self._known) > REMEMBERED:
             self._known.clear()
         new = list(set(chain.from_iterable(words)).difference(self._known))
+        kind = "H" if self.dtype.itemsize == 2 else "I"
         for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[word] = np.array(found.ids, self.dtype).tobytes()
+            self._known[word] = array(kind, found.ids).tobytes()
         known = self._known.__getitem__
         return [b"".join(map(known, w)) for w in words]
 
@@ -69,7 +71,7 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
 def _schema(length: int, dtype: np.dtype) -> pa.Schema:
     return pa.schema([
         ("ids", pa.list_(pa.from_numpy_dtype(dtype), length)),
-        ("mask", pa.list_(pa.uint8(), length)),
+        ("mask", pa.list_(pa.bool_(), length)),
         ("ends", pa.list_(pa.struct([("doc_id", pa.int64()), ("end", pa.int32())]))),
     ])
 
@@ -77,8 +79,8 @@ def _schema(length: int, dtype: np.dtype) -> pa.Schema:
 def _sequences(ids: np.ndarray, ends: list[tuple[int, int]], length: int) -> pa.RecordBatch:
     """Packs ids and document ends, given as (doc_id, tokens up to there), into rows."""
     rows = -(-len(ids) // length)
-    flat, mask = np.zeros(rows * length, ids.dtype), np.zeros(rows * length, np.uint8)
-    flat[: len(ids)], mask[: len(ids)] = ids, 1
+    flat, mask = np.zeros(rows * length, ids.dtype), np.zeros(rows * length, bool)
+    flat[: len(ids)], mask[: len(ids)] = ids, True
     at = np.array([end for _, end in ends], np.int64)
     row = (at - 1) // length
     offsets = np.searchsorted(row, np.arange(rows + 1)).astype("i4")
@@ -173,7 +175,7 @@ def read_documents(spark: SparkSession, files: DataFrame) -> DataFrame:
                     rows = reader.get_batch(i)
                     ids, mask, ends = rows.column("ids"), rows.column("mask"), rows.column("ends")
                     length = ids.type.list_size
-                    flat = np.asarray(ids.flatten())[np.asarray(mask.flatten()).astype(bool)].astype("<u4")
+                    flat = np.asarray(ids.flatten())[mask.flatten().to_numpy(zero_copy_only=False)].astype("<u4")
                     flat = np.concatenate([left, flat])
                     row = np.repeat(np.arange(len(ends)), np.diff(np.asarray(ends.offsets)))
                     stops = len(left) + row * length + np.asarray(ends.flatten().field("end"))
