@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Words whose ids a worker remembers; beyond this it starts afresh.
 REMEMBERED = 700_000
@@ -95,7 +96,7 @@ def write_sequences(docs: DataFrame, tokenizer_json: str, folder: str, length: i
     """Encodes every whole text and writes the ids, in ascending doc_id order, below ``folder``.
 
     ``docs`` needs ``doc_id`` (integer) and ``text``; a null text counts as empty, and each
-    document gets ``end_id`` after its tokens. Repeated ids stay, ordered by text. Rows
+    document gets ``end_id`` after its tokens. Repeated ids stay, ordered by a hash of their text. Rows
     without a doc_id come first. Returns one row for each file: its place in the order,
     its path, and its documents and tokens; no rows for an empty table.
 
@@ -141,7 +142,9 @@ def write_sequences(docs: DataFrame, tokenizer_json: str, folder: str, length: i
             stream.close()
             yield pa.RecordBatch.from_pydict({"part": [part], "path": [f"{run}/{path.rpartition('/')[2]}"], "n_docs": [n_docs], "n_tokens": [n_tokens]})
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    # The hash splits a much repeated id, and keeps whole texts out of the sample that sets the ranges.
+    order = [F.col("doc_id"), F.xxhash64("text")]
+    ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
     files = ordered.mapInArrow(write, "part long, path string, n_docs long, n_tokens long")
     return files.checkpoint()
 
