@@ -116,23 +116,27 @@ def clean_reviews(raw_reviews: DataFrame, address_map: DataFrame | None) -> Data
     )
 
 
-def stage_branches(enriched: DataFrame, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Staged branches: enriched address or '', real rating, count 0 when missing, dense ids."""
-    shaped = enriched.select(
+def typed_branches(enriched: DataFrame) -> DataFrame:
+    """Branches as staged, without load ids: enriched address or '', real rating, count 0 when missing."""
+    return enriched.select(
         "seq", "bank_name", "branch_name", "branch_url",
         F.coalesce(F.col("enriched_address"), F.lit("")).alias("address"),
         C.nan_to_null("rating").alias("rating"),
         F.coalesce(F.col("review_count"), F.lit(0)).cast("int").alias("review_count"),
     )
-    return dense_ids(shaped, ["seq"]).select(
+
+
+def stage_branches(enriched: DataFrame, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Staged branches: typed, with dense ids in seq order."""
+    return dense_ids(typed_branches(enriched), ["seq"]).select(
         "id", "bank_name", "branch_name", "branch_url", "address", "rating", "review_count",
         C.ts_literal(run_ts).alias("loaded_at"),
     )
 
 
-def stage_reviews(cleaned: DataFrame, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Staged reviews: typed times, filled blanks, dense ids in seq order."""
-    shaped = cleaned.select(
+def typed_reviews(cleaned: DataFrame) -> DataFrame:
+    """Reviews as staged, without load ids: typed times, filled blanks."""
+    return cleaned.select(
         "seq", "bank_name", "branch_name",
         F.coalesce(F.col("branch_address"), F.lit("")).alias("branch_address"),
         "branch_url",
@@ -145,7 +149,11 @@ def stage_reviews(cleaned: DataFrame, run_ts: _dt.datetime = DEFAULT_RUN_TS) ->
         F.coalesce(F.col("review_year"), F.lit(0)).cast("int").alias("review_year"),
         F.coalesce(F.col("review_month"), F.lit(0)).cast("int").alias("review_month"),
     )
-    return dense_ids(shaped, ["seq"]).select(
+
+
+def stage_reviews(cleaned: DataFrame, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Staged reviews: typed, with dense ids in seq order."""
+    return dense_ids(typed_reviews(cleaned), ["seq"]).select(
         "id", "bank_name", "branch_name", "branch_address", "branch_url", "reviewer_name",
         "rating", "review_text", "review_date", "scraped_at", "review_date_normalized",
         "review_year", "review_month", C.ts_literal(run_ts).alias("loaded_at"),

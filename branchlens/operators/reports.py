@@ -68,11 +68,9 @@ def branch_key_conflicts(dim_branch: DataFrame, stg_reviews: DataFrame) -> DataF
                     (reviews * (F.col("dim_rows") - 1)).cast("long").alias("extra_fact_rows"))
 
 
-def sentiment_rating_disagreement(sentiment: DataFrame, stg_reviews: DataFrame) -> DataFrame:
+def sentiment_rating_disagreement(scored: DataFrame) -> DataFrame:
     """Per bank: share of labels that contradict the stars (positive at 1-2, negative at 4-5)."""
-    j = sentiment.select("review_id", "sentiment_label").join(
-        stg_reviews.select(F.col("id").alias("review_id"), "bank_name", "rating"), "review_id"
-    )
+    j = scored.where(F.col("sentiment_label").isNotNull())
     lab, r = F.col("sentiment_label"), F.col("rating")
     g = j.groupBy("bank_name").agg(
         F.count(F.lit(1)).alias("scored"),
@@ -86,17 +84,9 @@ def sentiment_rating_disagreement(sentiment: DataFrame, stg_reviews: DataFrame)
     )
 
 
-def labelled_reviews(stg_reviews: DataFrame, sentiment: DataFrame) -> DataFrame:
-    """Staged reviews with their sentiment label, 'neutral' when unscored."""
-    s = sentiment.select(F.col("review_id").alias("id"), F.col("sentiment_label").alias("_label"))
-    return stg_reviews.join(s, "id", "left").withColumn(
-        "sentiment_label", F.coalesce(F.col("_label"), F.lit("neutral"))
-    ).drop("_label")
-
-
-def bank_monthly_trend(stg_reviews: DataFrame, sentiment: DataFrame) -> DataFrame:
+def bank_monthly_trend(scored: DataFrame) -> DataFrame:
     """Per bank and month: volume, mean rating, positive and negative shares."""
-    j = labelled_reviews(stg_reviews, sentiment).where(F.col("review_date_normalized").isNotNull())
+    j = scored.where(F.col("review_date_normalized").isNotNull())
     lab = F.col("sentiment_label")
     g = j.groupBy("bank_name", F.date_format("review_date_normalized", "yyyy-MM").alias("year_month")).agg(
         F.count(F.lit(1)).alias("reviews"),
@@ -152,24 +142,14 @@ def city_bank_rollup(fact: DataFrame, dim_branch: DataFrame, dim_bank: DataFrame
     f = fact.select("branch_id", "bank_id", "rating")
     f = lookup_join(f, dim_branch.select("branch_id", "city"), ["branch_id"], "left")
     f = lookup_join(f, dim_bank.select("bank_id", "bank_name"), ["bank_id"], "left")
-    g = f.rollup("city", "bank_name").agg(
+    g = f.cube("city", "bank_name").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("avg_rating"),
-        F.grouping_id("city", "bank_name").alias("_gid"),
-    )
-    # The bank-only subtotal is not part of a rollup; it comes from its own grouping.
-    by_bank = f.groupBy("bank_name").agg(F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("avg_rating"))
-    level = F.when(F.col("_gid") == 0, "city_bank").when(F.col("_gid") == 1, "city").otherwise("all")
-    main = g.select(
-        level.alias("level"),
-        F.when(F.col("_gid") <= 1, F.col("city")).alias("city"),
-        F.when(F.col("_gid") == 0, F.col("bank_name")).alias("bank_name"),
-        F.col("reviews").cast("long"), "avg_rating",
+        F.grouping_id("city", "bank_name").alias("_level"),
     )
-    banks = by_bank.select(
-        F.lit("bank").alias("level"), F.lit(None).cast("string").alias("city"), "bank_name",
-        F.col("reviews").cast("long"), "avg_rating",
+    levels = F.array(*map(F.lit, ("city_bank", "city", "bank", "all")))
+    return g.select(
+        F.get(levels, F.col("_level").cast("int")).alias("level"), "city", "bank_name", F.col("reviews").cast("long"), "avg_rating",
     )
-    return main.unionByName(banks)
 
 
 def repeat_reviewers(stg_reviews: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ scales it by its intensity; a negator before the hit (or before its modifier)
 flips and halves the polarity; the review scores are the means over its hits.
 
 Scoring is a narrow, map-side transformation: each review's tokens are looked up in
-lexicon maps (built once from the size-checked lexicon table) and folded with
+lexicon sets and maps (built once from the size-checked lexicon table) and folded with
 higher-order array functions, so no token is shuffled. A lexicon too large for
 lookup maps is joined to exploded tokens instead, with the hits averaged per review.
 """
@@ -17,10 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchlens.functions import columns as C
-from branchlens.operators.joins import bounded_broadcast
 
 NEGATORS = ["no", "not", "never"]
-MAX_LEXICON_BROADCAST_ROWS = 200_000
 
 
 def sentiment_input(stg_reviews: DataFrame) -> DataFrame:
@@ -51,7 +49,7 @@ def score_sentiment(reviews: DataFrame, lexicon: DataFrame, id_col: str = "revie
     maps = lookup_maps(lex)
     if maps is None:
         return _score_by_join(reviews, lex, id_col, text_col, carry)
-    pol_map, sub_map, mod_map = maps
+    words, pol_map, sub_map, mod_map = maps
     toks = reviews.select(id_col, *carry, tokens(text_col).alias("_t"))
 
     def per_token(t, i):
@@ -64,10 +62,8 @@ def score_sentiment(reviews: DataFrame, lexicon: DataFrame, id_col: str = "revie
         pol = F.when(has_mod, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), pol * intensity))).otherwise(pol)
         sub = F.when(has_mod, F.least(F.lit(1.0), F.greatest(F.lit(0.0), sub * intensity))).otherwise(sub)
         negated = F.coalesce(_is_negator(p1) | (has_mod & _is_negator(p2)), F.lit(False))
-        # least/greatest skip NULLs, so non-hits are masked explicitly.
-        hit = pol_map[t].isNotNull()
-        return F.struct(F.when(hit, F.when(negated, pol * -0.5).otherwise(pol)).alias("p"),
-                        F.when(hit, sub).alias("s"))
+        # Membership is a hash lookup; the maps, which are searched in order, are read for hits only.
+        return F.when(t.isin(*words), F.struct(F.when(negated, pol * -0.5).otherwise(pol).alias("p"), sub.alias("s")))
 
     hits = F.filter(F.transform("_t", per_token), lambda h: h["p"].isNotNull())
     totals = F.aggregate(
@@ -88,7 +84,7 @@ MAX_LEXICON_MAP_ENTRIES = 200_000
 
 
 def lookup_maps(lexicon: DataFrame):
-    """(polarity, subjectivity, modifier-intensity) maps of a lexicon, or None when too large.
+    """A lexicon's words and its (polarity, subjectivity, modifier-intensity) maps, or None when too large.
 
     The lexicon is read once, after checking its size, and the maps travel inside
     the plan as literals, so scoring needs no join.
@@ -105,6 +101,7 @@ def lookup_maps(lexicon: DataFrame):
         return F.map_from_arrays(F.lit(keys).cast("array<string>"), F.lit(values).cast(f"array<{value_type}>"))
 
     return (
+        [r["word"] for r in words],
         lit_map([r["word"] for r in words], [float(r["polarity"]) for r in words], "double"),
         lit_map([r["word"] for r in words], [float(r["subjectivity"]) for r in words], "double"),
         lit_map([r["word"] for r in mods], [float(r["intensity"]) for r in mods], "double"),
@@ -127,7 +124,6 @@ def _score_by_join(reviews: DataFrame, lex: DataFrame, id_col: str, text_col: st
             )
         ).alias("x"),
     ).select(id_col, "x.tok", "x.p1", "x.p2")
-    lex = bounded_broadcast(lex, MAX_LEXICON_BROADCAST_ROWS)
     words = lex.where(~F.col("is_modifier")).select(
         F.col("word").alias("tok"), F.col("polarity").alias("_pol"), F.col("subjectivity").alias("_sub")
     )
@@ -173,6 +169,24 @@ def label_expr(polarity, rating) -> "F.Column":
     )
 
 
+def scored_reviews(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Every review with its label and scores beside its own columns; NULL for texts of up to ten characters."""
+    first, *others = reviews.columns
+    scores = score_sentiment(reviews, lexicon, first, carry=tuple(others))
+    scored = F.length("review_text") > 10
+    return scores.select(
+        *reviews.columns, F.when(scored, label_expr("polarity_score", "rating")).alias("sentiment_label"),
+        F.when(scored, F.col("polarity_score")).alias("polarity_score"),
+        F.when(scored, F.col("subjectivity_score")).alias("subjectivity_score"),
+    )
+
+
+def attach_sentiment(stg_reviews: DataFrame, sentiment: DataFrame) -> DataFrame:
+    """The same columns as ``scored_reviews``, from a stored table of scores."""
+    s = sentiment.select(F.col("review_id").alias("id"), "sentiment_label", "polarity_score", "subjectivity_score")
+    return stg_reviews.join(s, "id", "left")
+
+
 def sentiment_analysis(stg_reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Scored and labelled reviews: (review_id, sentiment_label, polarity, subjectivity)."""
     inp = sentiment_input(stg_reviews)

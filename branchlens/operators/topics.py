@@ -19,27 +19,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchlens.functions import columns as C
-from branchlens.operators.joins import bounded_broadcast
 from branchlens.session import DEFAULT_RUN_TS
 
 VOCABULARY_SIZE = 100
 TOP_WORDS = 10
-MAX_WORD_TABLE_ROWS = 200_000
 
 
-def topic_corpus(stg_reviews: DataFrame, sentiment: DataFrame, label: str | None = None) -> DataFrame:
-    """Staged reviews longer than twenty characters with their sentiment label."""
-    r = stg_reviews.where(F.length("review_text") > 20).select(
-        F.col("id").alias("review_id"), "review_text", "rating", "bank_name"
-    )
-    s = sentiment.select("review_id", F.col("sentiment_label").alias("_label"))
-    how = "inner" if label is not None else "left"
-    j = r.join(s, "review_id", how)
-    if label is not None:
-        j = j.where(F.col("_label") == F.lit(label))
-    return j.select(
-        "review_id", "review_text", "rating", "bank_name",
-        F.coalesce(F.col("_label"), F.lit("neutral")).alias("sentiment"),
+def corpus_texts(reviews: DataFrame) -> DataFrame:
+    """The reviews that topics are learned from: texts longer than twenty characters."""
+    return reviews.where(F.length("review_text") > 20)
+
+
+def topic_corpus(scored: DataFrame, label: str | None = None) -> DataFrame:
+    """Scored reviews longer than twenty characters; a missing label is neutral."""
+    kept = corpus_texts(scored) if label is None else corpus_texts(scored).where(F.col("sentiment_label") == label)
+    return kept.select(
+        F.col("id").alias("review_id"), "review_text", "rating", "bank_name",
+        F.coalesce(F.col("sentiment_label"), F.lit("neutral")).alias("sentiment"),
     )
 
 
@@ -47,26 +43,20 @@ MAX_WORD_MAP_ENTRIES = 200_000
 
 
 def word_maps(stop_words: DataFrame, lemmas: DataFrame):
-    """(stop-word set, token-to-lemma map) as lookup maps, or None when either table is too large."""
+    """Stop words, tokens with a lemma, and the token-to-lemma map; None when either table is too large."""
     stops = [r["word"] for r in stop_words.select("word").distinct().limit(MAX_WORD_MAP_ENTRIES + 1).collect()]
     lems = lemmas.select("token", "lemma").limit(MAX_WORD_MAP_ENTRIES + 1).collect()
     if len(stops) > MAX_WORD_MAP_ENTRIES or len(lems) > MAX_WORD_MAP_ENTRIES:
         return None
-
-    def lit_map(keys, values, value_type):
-        if not keys:
-            return F.create_map().cast(f"map<string,{value_type}>")
-        return F.map_from_arrays(F.lit(keys).cast("array<string>"), F.lit(values).cast(f"array<{value_type}>"))
-
-    return (
-        lit_map(stops, [True] * len(stops), "boolean"),
-        lit_map([r["token"] for r in lems], [r["lemma"] for r in lems], "string"),
-    )
+    lemma_of = {r["token"]: r["lemma"] for r in lems if r["token"] is not None}
+    keys, values = (F.lit(list(x)).cast("array<string>") for x in (lemma_of, lemma_of.values()))
+    lemma_map = F.map_from_arrays(keys, values) if lemma_of else F.create_map().cast("map<string,string>")
+    return [s for s in stops if s is not None], list(lemma_of), lemma_map
 
 
 def review_terms(corpus: DataFrame, stop_words: DataFrame, lemmas: DataFrame,
-                 id_col: str = "review_id", text_col: str = "review_text") -> DataFrame:
-    """(id, processed_text): tokens without stop words or short tokens, lemmatised, rejoined.
+                 id_col: str = "review_id", text_col: str = "review_text", carry: tuple[str, ...] = ()) -> DataFrame:
+    """(id, processed_text), after the ``carry`` columns: tokens without stop words or short tokens, lemmatised, rejoined.
 
     With word tables small enough for lookup maps this is a narrow, map-side
     transformation (filter and transform over each review's token array, no
@@ -75,26 +65,25 @@ def review_terms(corpus: DataFrame, stop_words: DataFrame, lemmas: DataFrame,
     """
     maps = word_maps(stop_words, lemmas)
     if maps is None:
-        return _review_terms_by_join(corpus, stop_words, lemmas, id_col, text_col)
-    stop_map, lemma_map = maps
-    toks = corpus.select(id_col, F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(C.TOKEN_PATTERN), 0).alias("_t"))
-    kept = F.filter("_t", lambda t: (F.length(t) > 3) & ~F.map_contains_key(stop_map, t))
-    mapped = F.transform(kept, lambda t: F.coalesce(lemma_map[t], t))
-    return toks.select(id_col, F.array_join(mapped, " ").alias("processed_text"))
+        return _review_terms_by_join(corpus, stop_words, lemmas, id_col, text_col, carry)
+    stops, lemmatised, lemma_map = maps
+    toks = corpus.select(id_col, *carry, F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(C.TOKEN_PATTERN), 0).alias("_t"))
+    kept = F.filter("_t", lambda t: (F.length(t) > 3) & ~t.isin(*stops))
+    # Membership is a hash lookup; the map, which is searched in order, is read for hits only.
+    mapped = F.transform(kept, lambda t: F.coalesce(F.when(t.isin(*lemmatised), lemma_map[t]), t))
+    return toks.select(id_col, *carry, F.array_join(mapped, " ").alias("processed_text"))
 
 
 def _review_terms_by_join(corpus: DataFrame, stop_words: DataFrame, lemmas: DataFrame,
-                          id_col: str, text_col: str) -> DataFrame:
+                          id_col: str, text_col: str, carry: tuple[str, ...]) -> DataFrame:
     toks = corpus.select(
         id_col,
         F.posexplode_outer(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(C.TOKEN_PATTERN), 0)).alias(
             "_pos", "_tok"
         ),
     )
-    stops = bounded_broadcast(stop_words.select(F.col("word").alias("_tok")).distinct(), MAX_WORD_TABLE_ROWS)
-    lem = bounded_broadcast(
-        lemmas.select(F.col("token").alias("_tok"), F.col("lemma").alias("_lemma")), MAX_WORD_TABLE_ROWS
-    )
+    stops = stop_words.select(F.col("word").alias("_tok")).distinct()
+    lem = lemmas.select(F.col("token").alias("_tok"), F.col("lemma").alias("_lemma"))
     kept = toks.where(F.length("_tok") > 3).join(stops, "_tok", "left_anti")
     mapped = kept.join(lem, "_tok", "left").select(
         id_col, "_pos", F.coalesce(F.col("_lemma"), F.col("_tok")).alias("_w")
@@ -104,8 +93,8 @@ def _review_terms_by_join(corpus: DataFrame, stop_words: DataFrame, lemmas: Data
             F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_w"))), lambda s: s["_w"]), " "
         ).alias("processed_text")
     )
-    return corpus.select(id_col).join(gathered, id_col, "left").select(
-        id_col, F.coalesce(F.col("processed_text"), F.lit("")).alias("processed_text")
+    return corpus.select(id_col, *carry).join(gathered, id_col, "left").select(
+        id_col, *carry, F.coalesce(F.col("processed_text"), F.lit("")).alias("processed_text")
     )
 
 

@@ -173,16 +173,13 @@ def dim_sentiment(sentiment: DataFrame, run_ts: _dt.datetime = DEFAULT_RUN_TS) -
     )
 
 
-def reviews_enriched(stg_reviews: DataFrame, sentiment: DataFrame,
-                     review_topics: DataFrame | None) -> DataFrame:
-    """Each staged review with its sentiment scores and topic; a missing label is neutral."""
-    r = stg_reviews.select(
+def reviews_enriched(scored: DataFrame, review_topics: DataFrame | None = None) -> DataFrame:
+    """Each scored review with its topic, NULL without ``review_topics``; a missing label is neutral."""
+    j = scored.select(
         F.col("id").alias("review_id"), "bank_name", "branch_name", "branch_url", "reviewer_name",
         "rating", "review_text", "review_date", "review_date_normalized", "review_year",
-        "review_month", "scraped_at",
+        "review_month", "scraped_at", "sentiment_label", "polarity_score", "subjectivity_score",
     )
-    s = sentiment.select("review_id", "sentiment_label", "polarity_score", "subjectivity_score")
-    j = r.join(s, "review_id", "left")
     if review_topics is not None:
         t = review_topics.select(
             "review_id", F.col("primary_topic").alias("topic_id"), "topic_score"

@@ -116,6 +116,25 @@ def cleaning_summary_document(cleaned: DataFrame) -> DataFrame:
 
 # Staging ---------------------------------------------------------------------
 
+REQUIRED = ["bank_name_null", "branch_name_null"]
+
+
+def load_valid_reviews(store: TableStore, raw_reviews: DataFrame) -> dict:
+    """Load the raw reviews that break no staging rule into ``raw.raw_reviews``.
+
+    The other rows go to ``raw.rejected_reviews`` with their reasons. If one of them lacks
+    a required name, the job fails after that, and the loaded table stays as it was.
+    """
+    checked = quality.raw_review_violations(raw_reviews)
+    rejected = store.replace(checked.where(F.size("reasons") > 0), "raw", "rejected_reviews")
+    missing = store.read("raw", "rejected_reviews").where(
+        F.arrays_overlap("reasons", F.array(*map(F.lit, REQUIRED)))).count()
+    if missing:
+        raise StepFailed(f"{missing} reviews lack a bank or branch name; nothing was loaded")
+    loaded = store.replace(checked.where(F.size("reasons") == 0).drop("reasons"), "raw", "raw_reviews")
+    return {"raw_reviews": loaded, "rejected_reviews": rejected}
+
+
 ANALYTICS_TABLES = {
     "sentiment_analysis": schemas.SENTIMENT_DDL,
     "topics": schemas.TOPICS_DDL,
@@ -205,7 +224,7 @@ def warehouse_job(store: TableStore, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> d
                                   "warehouse", "dim_date"),
         "dim_sentiment": store.replace(warehouse.dim_sentiment(s, run_ts), "warehouse", "dim_sentiment"),
     }
-    enriched = warehouse.reviews_enriched(r, s, t)
+    enriched = warehouse.reviews_enriched(sentiment.attach_sentiment(r, s), t)
     fact = warehouse.fact_reviews(
         enriched, store.read("warehouse", "dim_bank"), store.read("warehouse", "dim_branch"),
         store.read("warehouse", "dim_sentiment"), run_ts,

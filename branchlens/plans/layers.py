@@ -34,10 +34,8 @@ class TopicFit:
         if label is None:
             self.terms = layers.all_review_terms
         else:
-            corpus_ids = topics.topic_corpus(layers.stg_reviews, layers.sentiment_analysis, label).select(
-                "review_id"
-            )
-            self.terms = layers.all_review_terms.join(corpus_ids, "review_id", "left_semi")
+            labelled = layers.sentiment_analysis.where(F.col("sentiment_label") == label)
+            self.terms = layers.all_review_terms.join(labelled, "review_id", "left_semi")
         self.vocabulary = topics.topic_vocabulary(self.terms)
         self.vocab = topics.vocabulary_list(self.vocabulary)
         self.spark = spark
@@ -49,15 +47,16 @@ class TopicFit:
         """Count vectors, cached for the fit's passes.
 
         Every pass of the fit is one job over these partitions, so there are at least
-        as many as task slots (all cores work on every pass), more when partitions
-        would exceed about DOCS_PER_PARTITION reviews, and at most four per slot so a
-        pass does not pay for thousands of tiny tasks.
+        as many as task slots (all cores work on every pass), and more when partitions
+        would exceed about DOCS_PER_PARTITION reviews. Rows are sorted within them, so
+        that a rerun adds the same numbers in the same order.
         """
         if self._features is None and self.vocab:
             n = self.terms.count()
             slots = max(1, self.spark.sparkContext.defaultParallelism)
-            parts = min(4 * slots, max(slots, -(-n // DOCS_PER_PARTITION)))
-            self._features = topics.term_features(self.terms.repartition(parts, "review_id"), self.vocab).persist()
+            parts = max(slots, -(-n // DOCS_PER_PARTITION))
+            spread = self.terms.repartition(parts, "review_id").sortWithinPartitions("review_id")
+            self._features = topics.term_features(spread, self.vocab).persist()
         return self._features
 
     @property
@@ -137,6 +136,16 @@ class Layers:
         return clean.clean_reviews(self.raw_reviews, self.address_map)
 
     # Staging
+    @cached_property
+    def typed_branches(self) -> DataFrame:
+        """Staged branches for readers that need no load ids."""
+        return clean.typed_branches(self.branches_enriched)
+
+    @cached_property
+    def typed_reviews(self) -> DataFrame:
+        """Staged reviews for readers that need no load ids."""
+        return clean.typed_reviews(self.reviews_cleaned)
+
     @cached_property
     def stg_branches(self) -> DataFrame:
         return clean.stage_branches(self.branches_enriched, self.run_ts).persist()
@@ -147,6 +156,16 @@ class Layers:
         return clean.stage_reviews(self.reviews_cleaned, self.run_ts).persist()
 
     # Text analytics
+    @cached_property
+    def scored_reviews(self) -> DataFrame:
+        """Staged reviews with their sentiment in the same row."""
+        return sentiment.scored_reviews(self.stg_reviews, self.table("lexicon"))
+
+    @cached_property
+    def scored_typed_reviews(self) -> DataFrame:
+        """The same without load ids."""
+        return sentiment.scored_reviews(self.typed_reviews, self.table("lexicon"))
+
     @cached_property
     def sentiment_analysis(self) -> DataFrame:
         return sentiment.sentiment_analysis(self.stg_reviews, self.table("lexicon")).persist()
@@ -154,7 +173,7 @@ class Layers:
     @cached_property
     def all_review_terms(self) -> DataFrame:
         """Prepared text of every corpus review, computed once for all segments."""
-        corpus = topics.topic_corpus(self.stg_reviews, self.sentiment_analysis, None)
+        corpus = topics.corpus_texts(self.stg_reviews).withColumnRenamed("id", "review_id")
         return topics.review_terms(corpus, self.table("stop_words"), self.table("lemmas")).persist()
 
     def topic_fit(self, label: str | None, k: int) -> TopicFit:
@@ -191,11 +210,11 @@ class Layers:
     # Warehouse
     @cached_property
     def dim_bank(self) -> DataFrame:
-        return warehouse.dim_bank(self.stg_branches, self.stg_reviews, self.run_ts)
+        return warehouse.dim_bank(self.typed_branches, self.typed_reviews, self.run_ts)
 
     @cached_property
     def dim_branch(self) -> DataFrame:
-        return warehouse.dim_branch(self.stg_branches, self.stg_reviews, self.run_ts)
+        return warehouse.dim_branch(self.typed_branches, self.typed_reviews, self.run_ts)
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -207,10 +226,18 @@ class Layers:
 
     @cached_property
     def reviews_enriched(self) -> DataFrame:
-        return warehouse.reviews_enriched(self.stg_reviews, self.sentiment_analysis, self.review_topics)
+        return warehouse.reviews_enriched(self.scored_reviews, self.review_topics)
 
     @cached_property
     def fact_reviews(self) -> DataFrame:
+        return self._facts(self.reviews_enriched)
+
+    @cached_property
+    def facts_without_topics(self) -> DataFrame:
+        """Fact rows for readers of other columns, which need no topic model."""
+        return self._facts(warehouse.reviews_enriched(self.scored_reviews))
+
+    def _facts(self, enriched: DataFrame) -> DataFrame:
         return warehouse.fact_reviews(
-            self.reviews_enriched, self.dim_bank, self.dim_branch, self.dim_sentiment, self.run_ts
+            enriched, self.dim_bank, self.dim_branch, self.dim_sentiment, self.run_ts
         )

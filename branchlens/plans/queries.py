@@ -201,8 +201,13 @@ def raw_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw review rows breaking staging rules, with their reasons."""
-    return quality.validate_raw_reviews(_layers(spark, data_dir).raw_reviews)
+    """Load the raw reviews into a fresh table store; returns the rows put in quarantine, with their reasons."""
+    store = TableStore(spark, scratch_path(spark, "validated-load"))
+    try:
+        jobs.load_valid_reviews(store, _layers(spark, data_dir).raw_reviews)
+    except jobs.StepFailed as stopped:  # the quarantine table then says which rows stopped the load
+        jobs.log.warning("%s", stopped)
+    return store.read("raw", "rejected_reviews").select("seq", "reasons")
 
 
 def unparsed_review_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,12 +217,13 @@ def unparsed_review_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and percentage of each sentiment label."""
-    return quality.sentiment_distribution(_layers(spark, data_dir).sentiment_analysis)
+    return quality.sentiment_distribution(
+        _layers(spark, data_dir).scored_typed_reviews.where("sentiment_label IS NOT NULL"))
 
 
 def check_review_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume check over the fact table."""
-    return quality.check_review_count(_layers(spark, data_dir).fact_reviews)
+    return quality.check_review_count(_layers(spark, data_dir).facts_without_topics)
 
 
 # Text analytics -------------------------------------------------------------
@@ -235,8 +241,7 @@ def sentiment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged reviews longer than twenty characters with their sentiment label."""
-    l = _layers(spark, data_dir)
-    return topics.topic_corpus(l.stg_reviews, l.sentiment_analysis)
+    return topics.topic_corpus(_layers(spark, data_dir).scored_reviews)
 
 
 def review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,24 +306,22 @@ def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Branch keys with several dimension rows."""
     l = _layers(spark, data_dir)
-    return reports.branch_key_conflicts(l.dim_branch, l.stg_reviews)
+    return reports.branch_key_conflicts(l.dim_branch, l.typed_reviews)
 
 
 def sentiment_rating_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the text label contradicts the stars, per bank."""
-    l = _layers(spark, data_dir)
-    return reports.sentiment_rating_disagreement(l.sentiment_analysis, l.stg_reviews)
+    return reports.sentiment_rating_disagreement(_layers(spark, data_dir).scored_typed_reviews)
 
 
 def bank_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly volume, rating and label shares per bank."""
-    l = _layers(spark, data_dir)
-    return reports.bank_monthly_trend(l.stg_reviews, l.sentiment_analysis)
+    return reports.bank_monthly_trend(_layers(spark, data_dir).scored_typed_reviews)
 
 
 def branch_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Branches ranked by mean review rating within their bank."""
-    return reports.branch_leaderboard(_layers(spark, data_dir).stg_reviews)
+    return reports.branch_leaderboard(_layers(spark, data_dir).typed_reviews)
 
 
 def listed_vs_actual_rating(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,12 +332,12 @@ def listed_vs_actual_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_bank_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact counts and ratings by city and bank with subtotals."""
     l = _layers(spark, data_dir)
-    return reports.city_bank_rollup(l.fact_reviews, l.dim_branch, l.dim_bank)
+    return reports.city_bank_rollup(l.facts_without_topics, l.dim_branch, l.dim_bank)
 
 
 def repeat_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviewers of several branches."""
-    return reports.repeat_reviewers(_layers(spark, data_dir).stg_reviews)
+    return reports.repeat_reviewers(_layers(spark, data_dir).typed_reviews)
 
 
 def topic_mix_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,31 +354,31 @@ def sentiment_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reviewer_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviewers whose reviews of one week span several branches (a planted-review audit)."""
-    return reports.reviewer_bursts(_layers(spark, data_dir).stg_reviews)
+    return reports.reviewer_bursts(_layers(spark, data_dir).typed_reviews)
 
 
 def branch_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean rating per branch and its change from the branch's previous month."""
-    return reports.branch_rating_trend(_layers(spark, data_dir).stg_reviews)
+    return reports.branch_rating_trend(_layers(spark, data_dir).typed_reviews)
 
 
 # Sketches and near duplicates -------------------------------------------------------
 
 def approx_unique_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct reviewers per bank, estimated with HyperLogLog++."""
-    return sketches.approx_unique_reviewers(_layers(spark, data_dir).stg_reviews)
+    return sketches.approx_unique_reviewers(_layers(spark, data_dir).typed_reviews)
 
 
 def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of review length per bank."""
-    return sketches.approx_review_length_quantiles(_layers(spark, data_dir).stg_reviews)
+    return sketches.approx_review_length_quantiles(_layers(spark, data_dir).typed_reviews)
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank's twenty most frequent processed-text words."""
     l = _layers(spark, data_dir)
-    corpus = topics.topic_corpus(l.stg_reviews, l.sentiment_analysis).select("review_id", "bank_name")
-    return sketches.approx_top_terms(l.all_review_terms.join(corpus, "review_id"))
+    return sketches.approx_top_terms(topics.review_terms(
+        topics.corpus_texts(l.typed_reviews), l.table("stop_words"), l.table("lemmas"), "seq", carry=("bank_name",)))
 
 
 def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
