@@ -386,6 +386,11 @@ def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.near_duplicate_reviews(_layers(spark, data_dir).stg_reviews)
 
 
+def review_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long reviews that repeat an earlier one, each with the earliest and their similarity."""
+    return sketches.earlier_copies(_layers(spark, data_dir).stg_reviews)
+
+
 # Jobs ------------------------------------------------------------------------------
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,27 @@ def test_near_duplicates_against_brute_force(spark):
     assert (1, 56) in got and (56, 57) in got
 
 
+def test_earlier_copies_stay_linear_and_exact(spark):
+    rng = random.Random(12)
+    vocab = [f"w{i}" for i in range(400)]
+    texts = [" ".join(rng.choice(vocab) for _ in range(60)) for _ in range(30)]
+    for t in texts[:10]:
+        words = t.split()
+        words[-1] = "edited"
+        texts.append(" ".join(words))
+    texts += [texts[0]] * 500 + [None, "", "too short to count"]
+    df = spark.createDataFrame([(i + 1, t) for i, t in enumerate(texts)], "id bigint, review_text string")
+    rows = sketches.earlier_copies(df).collect()
+    got = {r.review_id: (r.copy_of, r.jaccard) for r in rows}
+    assert len(rows) == len(got) == 510
+    for i in range(10):
+        copy_of, jaccard = got[31 + i]
+        assert copy_of == i + 1
+        assert abs(jaccard - _jaccard(_triples(texts[i]), _triples(texts[30 + i]))) < 1e-12
+    assert all(got[i] == (1, 1.0) for i in range(41, 541))
+    assert sketches.earlier_copies(df.limit(0)).count() == 0
+
+
 def test_lookup_join_salts_hot_keys(spark):
     from branchlens.operators.joins import lookup_join
     big = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i % 50}") for i in range(6000)] + [(-1, None)],
