@@ -1,10 +1,10 @@
-"""Benchmark leaks, also reworded ones, by latent semantic retrieval.
+"""Benchmark leaks, also reworded ones, by exact counts of shared words.
 
 Documents are read as overlapping passages, each long enough to hold a whole benchmark item.
-Passages and items become TF-IDF vectors over the items' telling words. A randomised SVD
-gives the latent space: every task multiplies its passages with a random matrix and back,
-and the sums span the leading directions. Passages whose projection has a high cosine with
-an item's are candidates, and the longest common subsequence of words decides. Where words
+A passage that has at least ``LEAST_COMMON`` of an item's words in order can lack only a few
+of them, so it has most of any larger choice. The choice is each item's rarest words, and
+passages with too few of them are ruled out; no match is lost by that, however many documents
+hold the item. For the others the longest common subsequence of words decides. Where words
 were changed, the item's answer, its last part, must be there too.
 
 Items are handled in blocks of similar length and bounded number, so what is sent to the
@@ -24,13 +24,10 @@ from pyspark.sql import functions as F
 from branchlens.llm.words import Words, slices, words_of
 
 ITEMS_EACH = 512
-#: The latent space is fitted on the passages of about so many documents, chosen by a hash of their ids.
-FITTING_DOCS = 20_000
-#: Directions beside those that the items themselves span.
-EXTRA_DIRECTIONS = 32
-#: Words that more than this share of documents have carry no weight.
+#: Items made only of words that more than this share of documents have must match within a short stretch.
 COMMON = 0.05
-LEAST_COSINE = 0.35
+#: Passages whose counts are held at a time.
+PASSAGES_EACH = 4096
 LEAST_COMMON = 0.7
 VERBATIM = 0.95
 
@@ -66,8 +63,8 @@ def _terms(words: Words, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, number[at]
 
 
-def _weights(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
-    """Inverse document frequencies over all documents; 0 for common words."""
+def _document_counts(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
+    """How many documents have each word, and how many there are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, count = 0, np.zeros(len(terms), np.int64)
@@ -80,92 +77,62 @@ def _weights(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"term": np.append(np.flatnonzero(count), -1), "n": np.append(count[count > 0], total)})
 
     found = docs.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
-    count, total = np.zeros(len(terms)), 1
+    count, total = np.zeros(len(terms), np.int64), 0
     for r in found:
         if r.term < 0:
-            total = max(1, r.n)
+            total = r.n
         else:
             count[r.term] = r.n
-    return np.where(count > max(2, COMMON * total), 0, np.log((total + 1) / (count + 1)) + 0.01)
+    return count, total
 
 
-def _passages(words: Words, at: np.ndarray, number: np.ndarray, space: np.ndarray, stride: int, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sums of ``space`` over the words of each passage: text, place in steps of ``stride``, sum.
+class _Chosen(NamedTuple):
+    """Each item's rarest words, listed by word: ``first`` finds a word's entries in ``item`` and ``times``."""
 
-    A passage covers two steps. Those with fewer than ``least`` vocabulary words are left out.
+    first: np.ndarray
+    item: np.ndarray
+    times: np.ndarray
+    #: How many of its chosen words a passage that matches an item has at least.
+    least: np.ndarray
+
+
+def _rarest(items: _Items, count: np.ndarray) -> _Chosen:
+    keys, least = [], []
+    for i, words in enumerate(items.words):
+        number = np.searchsorted(items.terms, words)
+        lacking = int(len(words) * (1 - LEAST_COMMON) + 1e-9)
+        chosen = number[np.argsort(count[number], kind="stable")][: 2 * lacking + 2]
+        keys.append(chosen * len(items.words) + i)
+        least.append(len(chosen) - lacking)
+    key, times = np.unique(np.concatenate(keys), return_counts=True)
+    term, item = np.divmod(key, len(items.words))
+    return _Chosen(np.searchsorted(term, np.arange(len(items.terms) + 1)), item, times, np.array(least))
+
+
+def _candidates(words: Words, items: _Items, chosen: _Chosen) -> Iterator[tuple[int, int, int]]:
+    """Text, first word and item of each passage that has enough of the item's chosen words.
+
+    A passage covers two steps of ``stride`` words, and one begins at every step.
     """
-    steps = -(-np.diff(words.first) // stride) + 1  # one empty step keeps texts apart
-    before = np.concatenate([[0], np.cumsum(steps)])
+    at, number = _terms(words, items.terms)
+    used = chosen.first[number] < chosen.first[number + 1]
+    at, number = at[used], number[used]
+    before = np.concatenate([[0], np.cumsum(-(-np.diff(words.first) // items.stride))])
     row = words.rows()[at]
-    step = before[row] + (at - words.first[row]) // stride
-    hits = np.bincount(step, minlength=before[-1] + 1)
-    begin = np.flatnonzero(hits[:-1] + hits[1:] >= least)
-    text = np.searchsorted(before, begin, side="right") - 1
-    own = begin < before[text + 1] - 1  # the empty step begins no passage
-    begin, text = begin[own], text[own]
-    used = np.zeros(before[-1] + 2, bool)
-    used[begin], used[begin + 1] = True, True
-    some = used[step]
-    slot = np.cumsum(used) - 1
-    sums = np.zeros((int(used.sum()), space.shape[1]), "f4")
-    if some.any():
-        target = slot[step[some]]
-        first = np.flatnonzero(np.append(True, target[1:] != target[:-1]))
-        sums[target[first]] = np.add.reduceat(space[number[some]], first)
-    return text, begin - before[text], sums[slot[begin]] + sums[slot[begin + 1]]
-
-
-def _latent_space(docs: DataFrame, items: _Items, weights: np.ndarray) -> np.ndarray:
-    """A basis of the leading right singular vectors of the TF-IDF matrix, times the weights.
-
-    One round of subspace iteration. The items' own rows count as much as all passages
-    together, so their directions are among the leading ones.
-    """
-    wide, n = len(items.ids) + EXTRA_DIRECTIONS, len(items.terms)
-    chance = (np.random.default_rng(11).standard_normal((n, wide)) * weights[:, None]).astype("f4")
-    share = min(1.0, FITTING_DOCS / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    shared = docs.sparkSession.sparkContext.broadcast((items.terms, chance, weights))
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, chance, weights = shared.value
-        total = np.zeros((n, wide), "f4")
-        for batch in batches:
-            for rows in slices(batch, "text", 1 << 18):
-                words = words_of(rows.column("text"), letters_only=True)
-                at, number = _terms(words, terms)
-                told = weights[number] > 0
-                at, number = at[told], number[told]
-                text, step, sums = _passages(words, at, number, chance, items.stride, 1)
-                if not len(text):
-                    continue
-                sums /= np.linalg.norm(sums, axis=1, keepdims=True) + 1e-9
-                row = words.rows()[at]
-                own = np.searchsorted(text * (1 << 32) + step, row * (1 << 32) + (at - words.first[row]) // items.stride)
-                order = np.argsort(number, kind="stable")
-                first = np.flatnonzero(np.append(True, np.diff(number[order]) > 0))
-                total[number[order][first]] += np.add.reduceat(sums[np.minimum(own, len(sums) - 1)][order], first)
-        yield pa.RecordBatch.from_pydict({"part": [0], "total": [(total * weights[:, None]).astype("f4").tobytes()]})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(n * wide, "f4")
-        for batch in batches:
-            for part in batch.column("total"):
-                total += np.frombuffer(part.as_buffer(), "f4")
-        yield pa.RecordBatch.from_pydict({"part": [0], "total": [total.tobytes()]})
-
-    kind = "part long, total binary"
-    summed = sample.select("text").coalesce(24).mapInArrow(multiply, kind).repartition(1).mapInArrow(add, kind).first()
-    spread = np.frombuffer(summed.total, "f4").reshape(n, wide).astype("f8")
-    rows = np.zeros((len(items.ids), n))
-    for i, words in enumerate(items.words):
-        np.add.at(rows[i], np.searchsorted(items.terms, words), 1)
-    rows *= weights
-    rows /= np.linalg.norm(rows, axis=1, keepdims=True) + 1e-9
-    own = rows.T @ np.random.default_rng(12).standard_normal((len(rows), wide))
-    spread = own / (np.linalg.norm(own) + 1e-9) + spread / (np.linalg.norm(spread) + 1e-9) * 0.1
-    basis, _ = np.linalg.qr(spread)
-    return (basis * weights[:, None]).astype("f4")
+    step = (at - words.first[row]) // items.stride
+    passage, later = before[row] + step, step > 0
+    n_terms, n_items = len(items.terms), len(items.words)
+    pairs = np.unique(np.concatenate([passage, passage[later] - 1]) * n_terms + np.concatenate([number, number[later]]))
+    for start in range(0, int(before[-1]), PASSAGES_EACH):
+        a, b = np.searchsorted(pairs, [start * n_terms, (start + PASSAGES_EACH) * n_terms])
+        passage, number = np.divmod(pairs[a:b], n_terms)
+        size = chosen.first[number + 1] - chosen.first[number]
+        entry = np.repeat(chosen.first[number] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        cell = np.repeat(passage - start, size) * n_items + chosen.item[entry]
+        found = np.bincount(cell, chosen.times[entry], PASSAGES_EACH * n_items).reshape(-1, n_items) >= chosen.least
+        for p, item in zip(*(x.tolist() for x in np.nonzero(found))):
+            text = int(np.searchsorted(before, p + start, side="right")) - 1
+            yield text, int(words.first[text] + (p + start - before[text]) * items.stride), item
 
 
 def common_words(item: np.ndarray, passage: np.ndarray) -> int:
@@ -181,52 +148,49 @@ def common_words(item: np.ndarray, passage: np.ndarray) -> int:
     return len(item) - open_.bit_count()
 
 
+def _similarity(item: np.ndarray, passage: np.ndarray) -> float:
+    """Share of the item's words that the passage has in order; 0 if that makes no match."""
+    share = common_words(item, passage) / len(item)
+    answer = item[-max(1, len(item) // 4) :]
+    return share if share >= VERBATIM or share >= LEAST_COMMON and 2 * common_words(answer, passage) >= len(answer) else 0.0
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Finds documents that contain an item of ``benchmark`` (item_id, text), exactly or reworded.
 
     ``docs`` needs doc_id (integer) and text. Returns each document and item that match, with
     ``similarity``: the largest share of the item's words that one passage has in the same
-    order. Case, punctuation and white space do not count. Null and empty texts match nothing,
-    nor do items made only of words that over a twentieth of the documents have. Repeated
-    items are reported under each id; rows without an id are left out.
+    order. Case, punctuation and white space do not count. Null and empty texts match nothing.
+    An item made only of words that over a twentieth of the documents have must match within
+    twice its own length, as such words meet by chance in any longer passage. Repeated items
+    are reported under each id; rows without an id are left out.
     """
     spark = docs.sparkSession
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     schema = "doc_id long, item_id long, similarity double"
     result = spark.createDataFrame([], schema)
     for items in _blocks(benchmark):
-        weights = _weights(docs, items.terms)
-        result = result.union(docs.mapInArrow(_search(docs, items, weights), schema))
+        result = result.union(docs.mapInArrow(_search(docs, items), schema))
     return result.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
 
 
-def _search(docs: DataFrame, items: _Items, weights: np.ndarray):
-    space = _latent_space(docs, items, weights)
-    numbers = [np.searchsorted(items.terms, w) for w in items.words]
-    telling = [len(np.unique(x[weights[x] > 0])) for x in numbers]
-    least = max(1, min([-(-t // 2) for t in telling if t], default=1))
-    vectors = np.stack([space[x].sum(0) for x in numbers])
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9
-    shared = docs.sparkSession.sparkContext.broadcast((items, weights > 0, space, vectors))
+def _search(docs: DataFrame, items: _Items):
+    count, total = _document_counts(docs, items.terms)
+    common = count > max(2, COMMON * total)
+    reach = [len(w) if common[np.searchsorted(items.terms, w)].all() else items.stride for w in items.words]
+    shared = docs.sparkSession.sparkContext.broadcast((items, _rarest(items, count), reach))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, told, space, vectors = shared.value
+        items, chosen, reach = shared.value
         for batch in batches:
             for rows in slices(batch, "text"):
-                words = words_of(rows.column("text"), letters_only=True)
-                at, number = _terms(words, items.terms)
-                at, number = at[told[number]], number[told[number]]
-                text, step, sums = _passages(words, at, number, space, items.stride, least)
-                near = sums @ vectors.T >= LEAST_COSINE * np.linalg.norm(sums, axis=1, keepdims=True) + 1e-9
-                found = []
-                for passage, item in zip(*np.nonzero(near)):
-                    begin = words.first[text[passage]] + step[passage] * items.stride
-                    part = words.hashes[begin : min(begin + 2 * items.stride, words.first[text[passage] + 1])]
-                    asked = items.words[item]
-                    share = common_words(asked, part) / len(asked)
-                    answer = asked[-max(1, len(asked) // 4) :]
-                    if share >= VERBATIM or share >= LEAST_COMMON and 2 * common_words(answer, part) >= len(answer):
-                        found.append((int(text[passage]), items.ids[item], share))
+                words, found = words_of(rows.column("text"), letters_only=True), []
+                for text, begin, item in _candidates(words, items, chosen):
+                    end = min(begin + 2 * items.stride, int(words.first[text + 1]))
+                    parts = range(begin, max(begin + 1, end - reach[item]), reach[item])
+                    share = max(_similarity(items.words[item], words.hashes[a : min(a + 2 * reach[item], end)]) for a in parts)
+                    if share:
+                        found.append((text, items.ids[item], share))
                 if found:
                     yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array([f[0] for f in found])), pa.array([f[1] for f in found], pa.int64()),
                                                       pa.array([f[2] for f in found], pa.float64())], names=["doc_id", "item_id", "similarity"])

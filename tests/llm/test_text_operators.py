@@ -129,6 +129,18 @@ def test_leaks_are_found_also_reworded(spark, docs, nothing):
     assert decontaminate.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_that_many_documents_hold_are_found(spark):
+    """Made-up documents, a third of which hold one item; another item has only common words."""
+    item, common = prose(200, 30), prose(201, 12)
+    changed = [w if i % 8 else "other" for i, w in enumerate(item)]
+    texts = [[*prose(300 + i, 100), *([], item, changed)[max(0, i % 6 - 3)], *prose(400 + i, 40), *common[::-1]] for i in range(60)]
+    texts[0] += [*prose(500, 80), *common]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(common))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.benchmark_matches(table, benchmark).collect()}
+    assert found == {(0, 2)} | {(i, 1) for i in range(60) if i % 6 > 3}
+
+
 def test_neutral_mentions_are_not_toxic(spark, nothing):
     """Made-up sentences in which one group occurs mostly in toxic texts."""
     r = random.Random(3)
