@@ -125,3 +125,24 @@ def test_lookup_join_salts_hot_keys(spark):
         inner = lookup_join(big, lookup, ["key"], "inner", max_broadcast_rows=limit, salt_source="seq",
                             sample_fraction=0.5)
         assert inner.count() == 6000
+
+
+def test_earlier_copies_among_variants_of_a_template(spark, monkeypatch):
+    """Made-up variants; the first ones of a bucket are often too different from the later ones."""
+    r = random.Random(5)
+    texts = []
+    for i in range(60):
+        source = texts[r.randrange(len(texts))] if texts else [f"w{j}" for j in range(60)]
+        start = r.randrange(50)
+        texts.append([f"v{i}" if start <= j < start + r.choice([1, 9]) else w for j, w in enumerate(source)])
+    sets = [set(zip(t, t[1:], t[2:])) for t in texts]
+    expected = {}
+    for i, a in enumerate(sets):
+        near = [j for j, b in enumerate(sets[:i]) if len(a & b) >= 0.7 * len(a | b)]
+        if near:
+            expected[i] = near[0]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "id long, review_text string")
+    for block in (sketches.BLOCK, 8):
+        monkeypatch.setattr(sketches, "BLOCK", block)
+        found = {x.review_id: x.copy_of for x in sketches.earlier_copies(df, bands=20, rows=1).collect()}
+        assert found == expected and len(expected) > 20
