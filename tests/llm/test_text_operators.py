@@ -141,6 +141,17 @@ def test_leaks_that_many_documents_hold_are_found(spark):
     assert found == {(0, 2)} | {(i, 1) for i in range(60) if i % 6 > 3}
 
 
+def test_reworded_leak_among_words_of_other_items(spark):
+    """A made-up passage in which one item's words are few among those of the other items."""
+    items = [prose(600 + i, 16) for i in range(12)]
+    others = [w for i in items[1:] for w in i]
+    random.Random(4).shuffle(others)
+    changed = [w if i % 4 else "other" for i, w in enumerate(items[0])]
+    table = spark.createDataFrame([(1, " ".join([*others[:50], *changed, *others[50:]])), (2, " ".join(others)), (3, " ".join(items[0][::-1]))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    assert [tuple(r) for r in decontaminate.benchmark_matches(table, benchmark).collect()] == [(1, 0, 0.75)]
+
+
 def test_neutral_mentions_are_not_toxic(spark, nothing):
     """Made-up sentences in which one group occurs mostly in toxic texts."""
     r = random.Random(3)
