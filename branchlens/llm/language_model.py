@@ -1,14 +1,16 @@
-"""A hierarchical Pitman-Yor language model of words and their spelling.
+"""A hierarchical Pitman-Yor language model of words after words, and of their spelling.
 
-Seating follows the Chinese-restaurant metaphor. The top restaurant seats every word of the
-training texts. Each of its tables ordered its word once from the spelling model, whose
-restaurants stand for the last two bytes, the last byte and no context; contexts with the
+Seating follows the Chinese-restaurant metaphor. Each word has a restaurant that seats the
+words which follow it in the training texts, and each table there sends one customer to the
+restaurant of all words. Each table of that one ordered its word once from the spelling
+model, whose restaurants stand for the last two bytes, the last byte and no context; contexts with the
 same ending share a parent, to which each table sends one customer. All words that training has never seen are one event, "another word": it gets what
 the spelling model leaves over after the known ones.
 
-Gibbs sweeps seat all words anew, each task its share, then all letters; only the letter
+The words' own restaurants are seated once, with the words' shares of the training texts as
+what they expect. Gibbs sweeps then seat the restaurant of all words anew, each task its share, then all letters; only the letter
 restaurants, of bounded number, are held in one place. The predictive probabilities of the
-last ``KEPT`` sweeps are averaged. Scoring looks up the most frequent words in a table of
+last ``KEPT`` sweeps are averaged. Scoring looks up the most frequent words and pairs in tables of
 fixed size that every task has, and joins the others with the full counts.
 """
 
@@ -22,14 +24,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchlens.llm.words import Words, lowered, slices, words_of
+from branchlens.llm.words import Words, lowered, mix, slices, words_of
 
 SWEEPS = 3
 KEPT = 2
-#: Discount and strength of the word restaurant and of each letter restaurant.
+#: Discount and strength of each word's own restaurant, of that of all words and of each letter restaurant.
+FOLLOWING_PRIOR = (0.8, 5.0)
 WORD_PRIOR = (0.7, 10.0)
 LETTER_PRIOR = (0.5, 2.0)
 FREQUENT = 1 << 16
+#: Word tables of up to so many rows are sent to every task, so that pairs need not move to meet them.
+SENT_WORDS = 1 << 19
 _GAP = 32
 #: Stands for the end of a text, which counts as a word without letters.
 END = 0
@@ -143,6 +148,51 @@ def _vocabulary(docs: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.first("spelled").alias("spelled"), F.sum("n").alias("n"))
 
 
+def _following(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, word before, word, and a hash of both, for all words and end marks; a text begins after an end mark."""
+    word = np.insert(words.hashes, words.first[1:], np.uint64(END))
+    before = np.roll(word, 1)
+    text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first) + 1)
+    return text, before.view("i8"), word.view("i8"), mix(before * np.uint64(0x9E3779B97F4A7C15) + word).view("i8")
+
+
+def _pairs(docs: DataFrame) -> DataFrame:
+    """Each distinct pair of a word and the one before it, with its count."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch, "text", 4 << 20):
+                _, before, word, pair = _following(words_of(rows.column("text")))
+                pair, chosen, count = np.unique(pair, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(before[chosen]), pa.array(word[chosen]), pa.array(count)], names=["pair", "before", "word", "n"])
+
+    found = docs.select("text").mapInArrow(run, "pair long, before long, word long, n long")
+    return found.groupBy("pair").agg(F.first("before").alias("before"), F.first("word").alias("word"), F.sum("n").alias("n"))
+
+
+def _sent(words: DataFrame, types: int) -> DataFrame:
+    return F.broadcast(words) if types <= SENT_WORDS else words
+
+
+def _seated_pairs(pairs: DataFrame, words: DataFrame, tokens: int, types: int) -> DataFrame:
+    """Adds the tables that each pair's customers take in the restaurant of the word before."""
+    discount, strength = FOLLOWING_PRIOR
+
+    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                chance = np.random.default_rng(int(batch.column("pair").to_numpy()[0]) & 0xFFFFFFFF)
+                tables = seated(batch.column("n").to_numpy(), batch.column("pull").to_numpy(), discount, chance)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(tables)], names=["pair", "before", "word", "n", "tables"])
+
+    kinds = pairs.groupBy("before").agg(F.count("*").alias("kinds"))
+    shares = words.select("word", (F.col("n") / max(1, tokens)).alias("share"))
+    pull = (strength + discount * F.col("kinds")) * F.col("share")
+    several = pairs.where("n > 1").join(_sent(shares, types), "word").join(_sent(kinds, types), "before").select("pair", "before", "word", "n", pull.alias("pull"))
+    # A single customer takes one table.
+    return pairs.where("n = 1").withColumn("tables", F.lit(1.0)).union(several.mapInArrow(seat, "pair long, before long, word long, n long, tables double"))
+
+
 def _as_words(spelled: pa.BinaryArray) -> Words:
     ends = np.asarray(pa.Array.from_buffers(pa.int32(), len(spelled) + 1, [None, spelled.buffers()[1]], offset=spelled.offset)).astype("i8")
     data = np.frombuffer(spelled.buffers()[2] or b"", np.uint8)
@@ -151,7 +201,7 @@ def _as_words(spelled: pa.BinaryArray) -> Words:
 
 def _weights(batch: pa.RecordBatch, sweep: int, models: list[Spelling]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One sweep's tables for a batch of words, and the words' letters."""
-    words, count = _as_words(batch.column("spelled")), batch.column("n").to_numpy()
+    words, count = _as_words(batch.column("spelled")), batch.column("customers").to_numpy()
     codes, first = _letters(words, np.arange(len(count)))
     # The same words get the same seats whenever the sweep is run again.
     chance = np.random.default_rng([sweep, int(batch.column("word").to_numpy()[0]) & 0xFFFFFFFF])
@@ -169,8 +219,11 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     text the spelling is all that counts.
     """
     spark = docs.sparkSession
-    words = _vocabulary(training).repartition("word").sortWithinPartitions("word").checkpoint()
+    words = _vocabulary(training).checkpoint()
     tokens, types = words.select(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    pairs = _seated_pairs(_pairs(training).checkpoint(), words, tokens, types).checkpoint()
+    words = words.join(pairs.groupBy("word").agg(F.sum("tables").cast("long").alias("customers")), "word").repartition("word").sortWithinPartitions("word").checkpoint()
+    served = words.select(F.coalesce(F.sum("customers"), F.lit(0))).first()[0]
     models: list[Spelling] = []
     for sweep in range(SWEEPS):
         sent = spark.sparkContext.broadcast(list(models[-1:]))
@@ -195,18 +248,33 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         for batch in batches:
             if batch.num_rows:
                 tables = np.mean([_weights(batch, s, sent.value[:s])[0] for s in range(SWEEPS - KEPT, SWEEPS)], axis=0)
-                count = batch.column("n").to_numpy()
+                count = batch.column("customers").to_numpy()
                 letters = _letters(_as_words(batch.column("spelled")), np.arange(len(count)))
                 ordered = 10.0 ** _spelled(sent.value[-KEPT:], *letters).astype("f8")
-                yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(count), pa.array(count - WORD_PRIOR[0] * tables + ordered), pa.array(ordered)],
+                yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(count - WORD_PRIOR[0] * tables + ordered), pa.array(ordered)],
                                                  names=["word", "n", "weight", "ordered"])
 
     counts = words.mapInArrow(average, "word long, n long, weight double, ordered double").checkpoint()
     spent = counts.agg(F.coalesce(F.sum("ordered"), F.lit(0.0))).first()[0]
     unknown = max(1e-9, float(np.mean([10.0**m.share for m in models[-KEPT:]])) - spent)
-    total, base = float(np.log10(tokens + WORD_PRIOR[1])), float(np.log10(tokens + 0.1 * (types + 1)))
-    frequent = counts.select("word", "n", "weight").orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas().sort_values("word")
-    table = spark.sparkContext.broadcast((frequent["word"].to_numpy(), np.log10(frequent["weight"].to_numpy()) - total, np.log10(frequent["n"].to_numpy() + 0.1) - base))
+    base = float(np.log10(tokens + 0.1 * (types + 1)))
+    # A text's words and end mark are also the words before its words and end mark. So each one
+    # counts with its own chance and with what its restaurant leaves to the one of all words,
+    # and a known pair adds what it gains over that.
+    discount, strength = FOLLOWING_PRIOR
+    room = pairs.groupBy("before").agg(F.sum("n").alias("visits"), F.sum("tables").alias("open"))
+    left = (strength + discount * F.col("open")) / (F.col("visits") + strength)
+    counts = counts.join(room.withColumnRenamed("before", "word"), "word").select(
+        "word", "n", (F.col("weight") / (served + WORD_PRIOR[1])).alias("chance"), left.alias("left"), "visits").checkpoint()
+    seats = (F.col("n") - discount * F.col("tables")) / (F.col("visits") + strength)
+    gains = (pairs.join(_sent(counts.select("word", "chance"), types), "word")
+             .join(_sent(counts.select(F.col("word").alias("before"), "left", "visits"), types), "before")
+             .select("pair", "n", F.log10(1 + seats / (F.col("left") * F.col("chance"))).alias("gain")).checkpoint())
+    score = F.log10(F.col("chance") * F.col("left"))
+    frequent = counts.select("word", "n", score.alias("score")).orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas().sort_values("word")
+    table = spark.sparkContext.broadcast((frequent["word"].to_numpy(), frequent["score"].to_numpy(), np.log10(frequent["n"].to_numpy() + 0.1) - base))
+    usual = gains.orderBy(F.desc("n"), "pair").limit(FREQUENT).toPandas().sort_values("pair")
+    sent_pairs = spark.sparkContext.broadcast((usual["pair"].to_numpy(), usual["gain"].to_numpy()))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row with the sums of each text's frequent words, and one for each of its other words."""
@@ -228,13 +296,33 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                     pa.array(np.append(np.bincount(text[own], minlength=n), np.diff(np.append(first, len(rare))))),
                     pa.array(np.append(sums[0], zero)), pa.array(np.append(sums[1], zero))], names=["doc_id", "word", "times", "score", "base"])
 
-    parts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(look_up, "doc_id long, word long, times long, score double, base double")
+    def look_up_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row with the gain of each text's frequent pairs, and one for each of its other pairs."""
+        known, gain = sent_pairs.value
+        for batch in batches:
+            for rows in slices(batch, "text"):
+                text, _, _, pair = _following(words_of(rows.column("text")))
+                place = np.minimum(np.searchsorted(known, pair), max(0, len(known) - 1))
+                own = known[place] == pair if len(known) else np.zeros(len(pair), bool)
+                sums = np.bincount(text[own], gain[place[own]] if len(known) else None, rows.num_rows).astype("f8")
+                other = np.flatnonzero(~own)
+                yield pa.RecordBatch.from_arrays([
+                    rows.column("doc_id").take(pa.array(np.append(np.arange(rows.num_rows), text[other]))),
+                    pa.array(np.append(np.zeros(rows.num_rows, "i8"), pair[other]), mask=np.arange(rows.num_rows + len(other)) < rows.num_rows),
+                    pa.array(np.append(sums, np.zeros(len(other))))], names=["doc_id", "pair", "gain"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    followed = texts.mapInArrow(look_up_pairs, "doc_id long, pair long, gain double")
+    gained = followed.where("pair is null").select("doc_id", "gain").union(
+        followed.where("pair is not null").select("doc_id", "pair").join(gains.select("pair", "gain"), "pair").select("doc_id", "gain"))
+    gained = gained.select("doc_id", F.lit(0).alias("times"), F.lit(0).alias("known"), F.col("gain").alias("score"), F.lit(0.0).alias("base"))
+    parts = texts.mapInArrow(look_up, "doc_id long, word long, times long, score double, base double")
     done = parts.where("word is null").select("doc_id", "times", F.col("times").alias("known"), "score", "base")
-    rare = parts.where("word is not null").select("doc_id", "word", "times").join(counts.select("word", "n", "weight"), "word", "left")
+    rare = parts.where("word is not null").select("doc_id", "word", "times").join(counts.select("word", "n", score.alias("score")), "word", "left")
     rare = rare.select(
         "doc_id", "times", F.when(F.col("n") > 0, F.col("times")).otherwise(0).alias("known"),
-        (F.col("times") * (F.log10(F.coalesce("weight", F.lit(unknown))) - total)).alias("score"),
+        (F.col("times") * F.coalesce("score", F.lit(float(np.log10(unknown / (served + WORD_PRIOR[1])))))).alias("score"),
         (F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 0.1) - base)).alias("base"))
-    return done.union(rare).groupBy("doc_id").agg(
+    return done.union(rare).union(gained).groupBy("doc_id").agg(
         F.sum("times").alias("n_tokens"), F.sum("known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         F.sum("base").alias("base_score"), F.sum("score").alias("score"))

@@ -188,6 +188,16 @@ def test_language_model_beats_the_unigram_model(spark, docs, nothing):
     assert all(math.isfinite(r.score) for r in language_model.score_texts(docs, nothing).collect())
 
 
+def test_language_model_knows_which_words_follow(spark):
+    """Made-up sentences, scored as they were learned and with their words in another order."""
+    phrases = [prose(700 + i, 8) for i in range(12)]
+    training = [(i, " ".join(w for j in range(5) for w in phrases[(i * 5 + j * (i % 7 + 1)) % 12])) for i in range(60)]
+    asked = [(1, " ".join(phrases[0] + phrases[1])), (2, " ".join((phrases[0] + phrases[1])[::-1]))]
+    kind = "doc_id long, text string"
+    found = {r.doc_id: r for r in language_model.score_texts(spark.createDataFrame(asked, kind), spark.createDataFrame(training, kind)).collect()}
+    assert abs(found[1].base_score - found[2].base_score) < 1e-9 and found[1].score > found[2].score + 10
+
+
 def test_nearest_vectors_against_brute_force(spark):
     chance = np.random.default_rng(1)
     points = chance.standard_normal((600, 8)).astype("f4")
