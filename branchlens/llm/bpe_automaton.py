@@ -1,20 +1,13 @@
-"""Byte-level BPE as a deterministic automaton over tokens.
-
-The merges are compiled one after another. The automaton starts with one state that
-loops on every byte. The gadget of a merge ``(u, v) -> w`` then changes three things:
-
-* the state entered by ``u`` loses its ``v`` arc, since that pair is now merged,
-* a ``w`` arc appears wherever a ``u`` arc existed at that moment,
-* the ``w`` arc leads to a copy of the state that ``v`` led to at that moment.
-
-So a state is known by the token that enters it, and every path through the automaton is
-the tokenisation that applying the merges in order would give. Because each prefix of a
-word has exactly one such path, encoding is a walk: take the longest arc that is open,
-and step back when a position turns out to be dead. Decoding emits the arcs' labels.
-
-Arcs are not copied from state to state. A copy is recorded by its origin and its birth
-rank, and ``_is_open`` follows those records, so the tables stay as small as the merge
-list.
+"""Byte-level BPE by longest match, checked against the merge list.
+
+A word is read from its start: take the longest token that fits, and step back when no token
+fits any more. Two tokens may be neighbours only if applying the merges in order would leave
+them so. ``_is_open`` decides that from the merge list alone: it follows both tokens back
+through the merges that made them and looks for an earlier merge across their boundary.
+Each prefix of a word has exactly one tokenisation of that kind, so the result is the one
+that the merges give. It can be seen as the walk through a deterministic automaton whose
+states are tokens, but no states or transition table are built; what is kept is as small as
+the merge list. Decoding joins the tokens' bytes.
 """
 
 from __future__ import annotations
@@ -50,7 +43,7 @@ def _byte_letters() -> dict[str, int]:
 
 
 class MergeAutomaton:
-    """The compiled automaton of one tokenizer file's merges."""
+    """The tokens and merges of one tokenizer file, and which tokens can be neighbours."""
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
@@ -67,18 +60,18 @@ class MergeAutomaton:
         self.merged: dict[tuple[int, int], int] = {}
         for rank, pair in enumerate(spec["model"]["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
-            self._add_gadget(rank, vocab[left], vocab[right], vocab[left + right])
+            self._add_merge(rank, vocab[left], vocab[right], vocab[left + right])
         self._is_open = lru_cache(1 << 17)(self._is_open)
         self._special = re.compile("(" + "|".join(map(re.escape, sorted(self.specials, key=len, reverse=True))) + ")") if self.specials else None
         self._first: dict[str, bytes] = {}
         self._later: dict[str, bytes] = {}
 
-    def _add_gadget(self, rank: int, left: int, right: int, token: int) -> None:
+    def _add_merge(self, rank: int, left: int, right: int, token: int) -> None:
         self.merged[left, right] = rank
         self.born[token], self.head[token], self.tail[token] = rank, left, right
 
     def _is_open(self, state: int, arc: int) -> bool:
-        """Whether the state entered by token ``state`` still has an arc for token ``arc``.
+        """Whether token ``state`` can be followed by token ``arc``.
 
         Goes back in time across the boundary of the two: at each moment the tokens that
         touched there must not have been merged before either became part of a larger one.
@@ -91,7 +84,7 @@ class MergeAutomaton:
                 return True
             if self.born[state] > self.born[arc]:
                 until, state = self.born[state], self.tail[state]
-            else:  # a merge takes the leftmost pair first, so it can also close the arc it is made of
+            else:  # a merge takes the leftmost pair first, so it can also rule out the token it is made of
                 until, arc = self.born[arc] + 1, self.head[arc]
 
     def encode_word(self, word: bytes) -> list[int]:
