@@ -61,6 +61,29 @@ def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Itera
         yield batch.slice(a, b - a)
 
 
+def parts(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[tuple[int, pa.StringArray]]:
+    """A batch's texts in runs of about ``size`` bytes, each with the row of its first text.
+
+    A longer text comes in several parts, cut at white space, so that no word is split.
+    """
+    row = 0
+    for rows in slices(batch, column, size):
+        texts = rows.column(column)
+        begin, end = np.frombuffer(texts.buffers()[1], "i4", 2, 4 * texts.offset).tolist()
+        if rows.num_rows > 1 or end - begin <= 2 * size or texts.null_count:
+            yield row, texts
+        else:
+            data = np.frombuffer(texts.buffers()[2], np.uint8)
+            while begin < end:
+                cut = min(begin + size, end)
+                while cut < end and not (found := np.flatnonzero(_SPACES[data[cut : min(cut + size, end)]])[:1]).size:
+                    cut = min(cut + size, end)
+                cut += int(found[0]) if cut < end else 0
+                yield row, pa.StringArray.from_buffers(1, pa.py_buffer(np.array([begin, cut], "i4")), texts.buffers()[2])
+                begin = cut
+        row += rows.num_rows
+
+
 def words_of(texts: pa.StringArray, letters_only: bool = False) -> Words:
     """Hashes the words of each text, A-Z read as a-z; a null text has none.
 
