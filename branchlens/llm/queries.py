@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchlens.llm import (
-    bpe_automaton, decontaminate, language_id, language_model, manifest, near_dedup, passage_dedup, quality, token_files, toxicity, vector_search,
+    bpe_automaton, decontaminate, language_id, language_model, lexical_search, near_dedup, passage_dedup, quality, token_files, toxicity, vector_search,
 )
 from branchlens.session import work_dir
 
@@ -87,19 +87,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Proves every document against the table's root digest after half of them lost their line breaks."""
-    fields, docs = ["doc_id", "source", "lang", "n_chars"], _table(spark, folder, "documents")
-    changed = F.when(_fold(2) == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
-    rows = docs.select("doc_id", "source", manifest.digest_of(*fields, "text").alias("leaf"), manifest.digest_of(*fields, changed).alias("claimed"))
-    built = manifest.build_manifest(rows, "source", "doc_id", "leaf")
-    return manifest.check_rows(built, "claimed").select(
-        "doc_id", manifest.as_text("leaf").alias("leaf"), "subroot", F.lit(built.root).alias("root"),
-        F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
-
-
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, learned from the named languages of four of five folds."""
     docs = _table(spark, folder, "documents")
     model = language_id.fit_languages(docs.where(_fold(5) != 0))
     return language_id.tell_languages(docs.select("doc_id", "text"), model).select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def item_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by its terms."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
