@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from branchlens.session import work_dir
 
-MAX_BUCKETS = 20_000
 ROWS_PER_BUCKET = 2_000_000
 _PROBES = 4096
 
@@ -30,11 +29,11 @@ def _bucket_count(df: DataFrame, buckets: int | None, rows: int | None = None) -
     """Explicit count, else enough buckets for ``ROWS_PER_BUCKET`` rows each, at least the
     shuffle partitions."""
     if buckets:
-        return max(1, min(buckets, MAX_BUCKETS))
+        return max(1, buckets)
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     if rows is not None:
         n = max(n, -(-rows // ROWS_PER_BUCKET))
-    return max(1, min(n, MAX_BUCKETS))
+    return max(1, n)
 
 
 def _offsets(counts: DataFrame, bucket_col: str) -> DataFrame:
@@ -60,6 +59,8 @@ def dense_ids(df: DataFrame, order_cols: list[str | Column], id_col: str = "id",
     stats = df.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(first, probes, 4 * _PROBES).alias("q")).first()
     nb = _bucket_count(df, buckets, stats["n"])
     quantiles = stats["q"] or []
+    if quantiles and nb > _PROBES:  # finer bounds for very large tables, from a second pass
+        quantiles = df.agg(F.percentile_approx(first, [i / nb for i in range(1, nb)], 4 * nb).alias("q")).first()["q"]
     bounds: list = []
     if nb > 1 and quantiles:
         step = len(quantiles) / nb

@@ -86,14 +86,14 @@ def sentiment_rating_disagreement(scored: DataFrame) -> DataFrame:
 
 def bank_monthly_trend(scored: DataFrame) -> DataFrame:
     """Per bank and month: volume, mean rating, positive and negative shares."""
-    j = scored.where(F.col("review_date_normalized").isNotNull())
     lab = F.col("sentiment_label")
-    g = j.groupBy("bank_name", F.date_format("review_date_normalized", "yyyy-MM").alias("year_month")).agg(
+    # Undated rows are dropped after grouping: a filter on the date would repeat the whole date rule in the scan.
+    g = scored.groupBy("bank_name", F.date_format("review_date_normalized", "yyyy-MM").alias("year_month")).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.avg("rating").alias("avg_rating"),
         F.count_if(lab == "positive").alias("_pos"),
-        F.count_if(lab == "negative").alias("_neg"),
-    )
+        F.count_if(lab == "negative").alias("_neg"), F.count("review_date_normalized").alias("_dated"),
+    ).where("_dated > 0")
     return g.select(
         "bank_name", "year_month", F.col("reviews").cast("long"), "avg_rating",
         (F.col("_pos") / F.col("reviews")).alias("positive_share"),
@@ -247,9 +247,10 @@ def branch_rating_trend(stg_reviews: DataFrame) -> DataFrame:
     busy branch contributes one row per month, never its raw reviews.
     """
     g = (
-        stg_reviews.where(F.col("branch_url").isNotNull() & F.col("review_date_normalized").isNotNull())
+        stg_reviews.where(F.col("branch_url").isNotNull())
         .groupBy("bank_name", "branch_url", F.date_format("review_date_normalized", "yyyy-MM").alias("year_month"))
-        .agg(F.count(F.lit(1)).alias("reviews"), C.exact_mean("rating").alias("_avg"))
+        .agg(F.count(F.lit(1)).alias("reviews"), C.exact_mean("rating").alias("_avg"), F.count("review_date_normalized").alias("_dated"))
+        .where("_dated > 0")
     )
     w = Window.partitionBy("bank_name", "branch_url").orderBy("year_month")
     prev = F.lag("_avg").over(w)
@@ -259,3 +260,22 @@ def branch_rating_trend(stg_reviews: DataFrame) -> DataFrame:
         C.round_half_up(prev, 6).alias("prev_avg_rating"),
         C.round_half_up(F.col("_avg") - prev, 6).alias("rating_change"),
     )
+
+
+def complaint_terms(terms: DataFrame, top: int = 20) -> DataFrame:
+    """Each bank's terms whose share of its reviews most exceeds their share of all other banks' reviews.
+
+    ``terms`` has one row per review: bank_name and processed_text. Only counts per bank and
+    term are compared; both shares come from the same count.
+    """
+    sizes = terms.groupBy("bank_name").agg(F.count(F.lit(1)).alias("_size"))
+    words = F.array_distinct(F.regexp_extract_all("processed_text", F.lit(C.TERM_PATTERN), 0))
+    counts = terms.select("bank_name", F.explode(words).alias("term")).groupBy("bank_name", "term").agg(F.count(F.lit(1)).alias("reviews"))
+    total = sizes.agg(F.sum("_size")).first()[0] or 0
+    counts = lookup_join(counts, sizes, ["bank_name"], "inner")
+    elsewhere, others = F.sum("reviews").over(Window.partitionBy("term")) - F.col("reviews"), F.lit(total) - F.col("_size")
+    shares = counts.withColumns({"share": F.col("reviews") / F.col("_size"), "other_share": F.when(others > 0, elsewhere / others).otherwise(0.0)})
+    shares = shares.withColumn("excess", C.round_half_up(F.col("share") - F.col("other_share"), 9)).where("excess > 0")
+    rank = F.row_number().over(Window.partitionBy("bank_name").orderBy(F.desc("excess"), "term"))
+    return shares.withColumn("rank", rank).where(F.col("rank") <= top).select(
+        "bank_name", "rank", "term", "reviews", "share", "other_share", "excess")

@@ -442,7 +442,55 @@ FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY seq DESC) AS rn
 WHERE rn = 1
 """
 
+REVIEW_HISTORY_SQL = f"""
+WITH named AS (
+  SELECT branch_url, {_strip('reviewer_name')} AS reviewer_name, {_iso('scraped_at')} AS at, seq,
+         CASE WHEN isnan(rating) THEN NULL ELSE rating END AS rating, review_text
+  FROM raw_reviews
+),
+states AS (
+  SELECT * FROM named
+  WHERE branch_url IS NOT NULL AND at IS NOT NULL AND reviewer_name NOT IN ('', 'Anonymous', 'More')
+  QUALIFY row_number() OVER (PARTITION BY branch_url, reviewer_name, at
+                             ORDER BY seq DESC NULLS LAST, rating DESC NULLS LAST, review_text DESC NULLS LAST) = 1
+),
+marked AS (
+  SELECT *, CASE WHEN row_number() OVER w > 1 AND rating IS NOT DISTINCT FROM lag(rating) OVER w
+                      AND review_text IS NOT DISTINCT FROM lag(review_text) OVER w THEN 0 ELSE 1 END AS starts
+  FROM states WINDOW w AS (PARTITION BY branch_url, reviewer_name ORDER BY at)
+),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY branch_url, reviewer_name ORDER BY at) AS version FROM marked
+)
+SELECT branch_url, reviewer_name, CAST(version AS INTEGER) AS version, any_value(rating) AS rating,
+       any_value(review_text) AS review_text, min(at) AS valid_from,
+       lead(min(at)) OVER (PARTITION BY branch_url, reviewer_name ORDER BY version) AS valid_to, count(*) AS times_seen
+FROM numbered GROUP BY branch_url, reviewer_name, version
+"""
+
+CONSOLIDATE_BRANCHES_SQL = r"""
+WITH urls AS (
+  SELECT branch_url, arg_max(raw_branches, seq) AS last, arg_min(bank_name, seq) AS first_bank,
+         coalesce(list_sort(list(DISTINCT bank_name) FILTER (bank_name IS NOT NULL)), []) AS listed_banks, count(*) AS listings,
+         lower(url_decode(replace(regexp_extract(branch_url, '/maps/place/([^/]*)', 1), '+', ' '))) AS name
+  FROM raw_branches WHERE branch_url IS NOT NULL GROUP BY branch_url
+),
+found AS (
+  SELECT branch_url, b.bank_name FROM urls JOIN banks b ON b.bank_name <> '' AND contains(name, lower(b.bank_name))
+  QUALIFY row_number() OVER (PARTITION BY branch_url ORDER BY strpos(name, lower(b.bank_name)), length(b.bank_name) DESC, b.bank_name) = 1
+)
+SELECT last.seq AS seq, coalesce(f.bank_name, first_bank) AS bank_name, last.branch_name AS branch_name, branch_url,
+       last.address AS address, last.rating AS rating, last.review_count AS review_count, listed_banks, listings
+FROM urls LEFT JOIN found f USING (branch_url)
+UNION ALL
+SELECT seq, bank_name, branch_name, branch_url, address, rating, review_count,
+       CASE WHEN bank_name IS NULL THEN [] ELSE [bank_name] END, 1
+FROM raw_branches WHERE branch_url IS NULL
+"""
+
 ALL = {
+    "review_history": REVIEW_HISTORY_SQL,
+    "consolidate_branches": CONSOLIDATE_BRANCHES_SQL,
     "enrich_branches": ENRICH_BRANCHES_SQL,
     "build_address_map": BUILD_ADDRESS_MAP_SQL,
     "valid_review_text": VALID_REVIEW_TEXT_SQL,

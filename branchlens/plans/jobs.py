@@ -12,12 +12,13 @@ import datetime as _dt
 import logging
 import os
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchlens import schemas
 from branchlens.functions import columns as C
-from branchlens.operators import clean, extract, quality, sentiment, warehouse
+from branchlens.operators import clean, extract, learned_sentiment, quality, sentiment, warehouse
 from branchlens.plans.layers import Layers
 from branchlens.session import DEFAULT_RUN_TS
 from branchlens.sources import files
@@ -114,6 +115,29 @@ def cleaning_summary_document(cleaned: DataFrame) -> DataFrame:
     return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in stacked.columns])
 
 
+def learn_sentiment_job(reviews: DataFrame, out_dir: str) -> dict:
+    """Learn sentiment from stars; save the model of all labelled reviews and the share it gets right per label.
+
+    ``scores`` are the reviews scored by models that have not seen their text, and ``report``
+    measures those. ``score_new_reviews`` applies the saved model.
+    """
+    read = learned_sentiment.with_features(reviews.withColumn("star_label", learned_sentiment.star_label("rating"))).persist()
+    scores = learned_sentiment.cross_scored(read).drop("features", "text_key")
+    paths = {"model": os.path.join(out_dir, "sentiment_model"), "report": os.path.join(out_dir, "sentiment_report")}
+    model = learned_sentiment.fit_stars(read)
+    if model is not None:
+        model.save(paths["model"])
+    report = learned_sentiment.correct_shares(scores)
+    report.coalesce(1).write.mode("errorifexists").json(paths["report"])
+    return {"scores": scores, "paths": paths}
+
+
+def score_new_reviews(reviews: DataFrame, model_path: str) -> DataFrame:
+    """Reviews with ``positive_probability`` and ``predicted_label`` by a saved model, without training."""
+    model = LogisticRegressionModel.load(model_path)
+    return learned_sentiment.score_stars(learned_sentiment.with_features(reviews), model).drop("features", "text_key")
+
+
 # Staging ---------------------------------------------------------------------
 
 REQUIRED = ["bank_name_null", "branch_name_null"]

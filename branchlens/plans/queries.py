@@ -10,10 +10,11 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from branchlens import schemas
 from branchlens.functions import columns as C
-from branchlens.operators import clean, extract, quality, reports, sentiment, sketches, topics
+from branchlens.operators import clean, extract, history, places, quality, reports, sentiment, sketches, topics
 from branchlens.plans import jobs
 from branchlens.plans.layers import Layers
 from branchlens.session import scratch_path
@@ -362,6 +363,49 @@ def branch_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.branch_rating_trend(_layers(spark, data_dir).typed_reviews)
 
 
+def bank_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each bank's negative reviews mention more often than those of all other banks."""
+    l = _layers(spark, data_dir)
+    corpus = topics.topic_corpus(l.scored_typed_reviews.withColumnRenamed("seq", "id"), "negative")
+    return reports.complaint_terms(topics.review_terms(corpus, l.table("stop_words"), l.table("lemmas"), carry=("bank_name",)))
+
+
+# Places and history ---------------------------------------------------------------
+
+def consolidate_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one row per place, under the bank that it belongs to, as a table; returns that table."""
+    l = _layers(spark, data_dir)
+    store = TableStore(spark, scratch_path(spark, "places"))
+    store.replace(places.consolidate_branches(l.raw_branches, l.table("banks")), "cleaned", "branches")
+    return store.read("cleaned", "branches")
+
+
+def nearest_competitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each branch's nearest branch of another bank, its distance and the difference in rating."""
+    return places.nearest_competitor(consolidate_branches(spark, data_dir))
+
+
+def review_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every review: the earlier collections merged at once, then the newest run."""
+    reviews = _layers(spark, data_dir).raw_reviews
+    store = TableStore(spark, scratch_path(spark, "history"))
+    taken = C.parse_iso_local("scraped_at")
+    newest = reviews.agg(F.max(taken)).first()[0]
+    if newest is not None:
+        recent = taken > F.lit(newest - _dt.timedelta(days=7))
+        history.merge_run(store, reviews.where(~recent))
+        history.merge_run(store, reviews.where(recent))
+    store.create_if_absent(*history.TABLE, history.HISTORY_DDL)
+    return history.review_versions(store.read(*history.TABLE))
+
+
+def learn_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from star ratings how good and bad reviews read, save the model, and score every review."""
+    reviews = sentiment.sentiment_input(_layers(spark, data_dir).stg_reviews)
+    scores = jobs.learn_sentiment_job(reviews, scratch_path(spark, "learned-sentiment"))["scores"]
+    return scores.select("review_id", "star_label", "predicted_label", "positive_probability")
+
+
 # Sketches and near duplicates -------------------------------------------------------
 
 def approx_unique_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:

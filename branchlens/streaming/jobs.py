@@ -1,7 +1,7 @@
 """Structured Streaming versions of the incremental jobs.
 
-Sources are folders where a table lands as Parquet: files named ``<table>*.parquet``, or
-part files in a directory of that name. Files are taken oldest first, ``max_files`` per micro-batch. Every query keeps its
+Sources are folders where a table lands as Parquet: files named ``<table>.parquet`` or
+``<table>-<number>.parquet``, or part files in a directory of such a name. Files are taken oldest first, ``max_files`` per micro-batch. Every query keeps its
 progress and state in a checkpoint folder, and publishes through ``BatchLog``, so a
 restarted query resumes where it stopped without losing or repeating rows.
 
@@ -31,11 +31,11 @@ WEEK_START_OFFSET = "4 days"  # epoch windows start on Thursdays; Mondays are fo
 
 def table_stream(spark: SparkSession, folder: str, table: str, ddl: str,
                  max_files: int | None = None) -> DataFrame:
-    """A stream of the rows arriving in ``folder`` as ``<table>*.parquet``, single files or directories."""
+    """A stream of the rows arriving in ``folder`` as ``<table>.parquet`` or ``<table>-<number>.parquet``, files or directories."""
     reader = spark.readStream.schema(schemas.struct(ddl))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(os.path.join(folder, f"{table}*.parquet"))
+    return reader.parquet(os.path.join(folder, f"{table}{{,-[0-9]*}}.parquet"))
 
 
 def _run(stream_writer, available_now: bool = True):
