@@ -444,27 +444,27 @@ WHERE rn = 1
 
 REVIEW_HISTORY_SQL = f"""
 WITH named AS (
-  SELECT branch_url, {_strip('reviewer_name')} AS reviewer_name, {_iso('scraped_at')} AS at, seq,
+  SELECT branch_url, {_strip('reviewer_name')} AS reviewer_name, {_iso('scraped_at')} AS seen_at, seq,
          CASE WHEN isnan(rating) THEN NULL ELSE rating END AS rating, review_text
   FROM raw_reviews
 ),
 states AS (
   SELECT * FROM named
-  WHERE branch_url IS NOT NULL AND at IS NOT NULL AND reviewer_name NOT IN ('', 'Anonymous', 'More')
-  QUALIFY row_number() OVER (PARTITION BY branch_url, reviewer_name, at
+  WHERE branch_url IS NOT NULL AND seen_at IS NOT NULL AND reviewer_name NOT IN ('', 'Anonymous', 'More')
+  QUALIFY row_number() OVER (PARTITION BY branch_url, reviewer_name, seen_at
                              ORDER BY seq DESC NULLS LAST, rating DESC NULLS LAST, review_text DESC NULLS LAST) = 1
 ),
 marked AS (
   SELECT *, CASE WHEN row_number() OVER w > 1 AND rating IS NOT DISTINCT FROM lag(rating) OVER w
                       AND review_text IS NOT DISTINCT FROM lag(review_text) OVER w THEN 0 ELSE 1 END AS starts
-  FROM states WINDOW w AS (PARTITION BY branch_url, reviewer_name ORDER BY at)
+  FROM states WINDOW w AS (PARTITION BY branch_url, reviewer_name ORDER BY seen_at)
 ),
 numbered AS (
-  SELECT *, sum(starts) OVER (PARTITION BY branch_url, reviewer_name ORDER BY at) AS version FROM marked
+  SELECT *, sum(starts) OVER (PARTITION BY branch_url, reviewer_name ORDER BY seen_at) AS version FROM marked
 )
 SELECT branch_url, reviewer_name, CAST(version AS INTEGER) AS version, any_value(rating) AS rating,
-       any_value(review_text) AS review_text, min(at) AS valid_from,
-       lead(min(at)) OVER (PARTITION BY branch_url, reviewer_name ORDER BY version) AS valid_to, count(*) AS times_seen
+       any_value(review_text) AS review_text, min(seen_at) AS valid_from,
+       lead(min(seen_at)) OVER (PARTITION BY branch_url, reviewer_name ORDER BY version) AS valid_to, count(*) AS times_seen
 FROM numbered GROUP BY branch_url, reviewer_name, version
 """
 
