@@ -5,6 +5,8 @@ import tempfile
 
 import pyarrow.parquet as pq
 
+from branchlens import schemas
+from branchlens.streaming.jobs import table_stream
 from branchlens.operators import extract
 from branchlens.plans import queries
 from branchlens.sources.tables import read_table
@@ -94,3 +96,13 @@ def test_tables_as_directories_and_files_in_any_order(spark, sf001, tmp_path):
         assert found.count() == distinct > 0
         assert keys in (None, distinct)
         keys = distinct
+
+
+def test_a_stream_reads_only_its_own_table(spark, tiny, tmp_path):
+    reviews = spark.read.parquet(os.path.join(tiny, "raw_reviews.parquet"))
+    for name in ("raw_reviews", "raw_reviews-0001", "raw_reviews_2024", "raw_reviews_old-1"):
+        pq.write_table(pq.read_table(os.path.join(tiny, "raw_reviews.parquet")), str(tmp_path / f"{name}.parquet"))
+    found = table_stream(spark, str(tmp_path), "raw_reviews", schemas.RAW_REVIEWS_DDL)
+    query = found.writeStream.format("memory").queryName("own_rows").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("own_rows").count() == 2 * reviews.count()
