@@ -62,13 +62,20 @@ def _stored(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def _parents(rows: DataFrame) -> DataFrame:
+    """The nodes one level above the stored ``rows``."""
+    return rows.where("first").select(
+        F.col("parent").alias("node"), "tree", F.col("above").alias("place"), F.col("parent_width").alias("width"),
+        F.col("parent_digest").alias("digest"), F.col("parent_weight").alias("weight"))
+
+
 def _grow(spark: SparkSession, nodes: DataFrame, widest: int, total: int, level: int, path: str) -> tuple[DataFrame | None, DataFrame]:
     """Builds all levels above ``nodes`` and returns the stored node rows and each tree's root.
 
     ``nodes`` has node, tree (a number below all places of later trees), place (0 to width - 1
     in its tree), width, digest and weight; ``widest`` is the largest width.
     """
-    stored, roots = None, nodes.where("width = 1")
+    paths, stored, roots = [], None, nodes.where("width = 1")
     while widest > 1:
         level, widest, total = level + 1, -(-widest // RUN), -(-total // RUN)
         run = F.array_sort(F.collect_list(F.struct("place", "node", "digest", "weight")))
@@ -86,12 +93,12 @@ def _grow(spark: SparkSession, nodes: DataFrame, widest: int, total: int, level:
             siblings(True).alias("before"), siblings(False).alias("after"), F.col("child.weight").alias("weight"),
             "parent_digest", "parent_weight", "tree", "above", F.ceil(F.col("width") / RUN).alias("parent_width"),
             (F.col("child.place") % RUN == 0).alias("first"))
-        rows = _stored(rows.coalesce(1) if total <= SMALL_LEVEL else rows, f"{path}/level-{level:02d}")
-        stored = rows if stored is None else stored.unionAll(rows)
-        nodes = rows.where("first").select(
-            F.col("parent").alias("node"), "tree", F.col("above").alias("place"), F.col("parent_width").alias("width"),
-            F.col("parent_digest").alias("digest"), F.col("parent_weight").alias("weight"))
-        roots = roots.unionAll(nodes.where("width = 1"))
+        paths.append(f"{path}/level-{level:02d}")
+        nodes = _parents(_stored(rows.coalesce(1) if total <= SMALL_LEVEL else rows, paths[-1]))
+    if paths:
+        # One scan of all levels: every step of the climb plans and compiles it anew.
+        stored = spark.read.schema(rows.schema).parquet(*paths)
+        roots = roots.unionAll(_parents(stored).where("width = 1"))
     return stored, roots
 
 
