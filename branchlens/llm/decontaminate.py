@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from branchlens.llm.words import Words, slices, words_of
 
 ITEMS_EACH = 512
-#: Items made only of words that more than this share of documents have must match within a short stretch.
-COMMON = 0.05
+#: An item must match within a stretch of so many times its own length, as words meet by chance in longer ones.
+SPREAD = 3
 #: Passages whose counts are held at a time.
 PASSAGES_EACH = 4096
 LEAST_COMMON = 0.7
@@ -63,27 +63,23 @@ def _terms(words: Words, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, number[at]
 
 
-def _document_counts(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
-    """How many documents have each word, and how many there are."""
+def _document_counts(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
+    """How many documents have each word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, count = 0, np.zeros(len(terms), np.int64)
+        count = np.zeros(len(terms), np.int64)
         for batch in batches:
             for rows in slices(batch, "text"):
                 words = words_of(rows.column("text"), letters_only=True)
                 at, number = _terms(words, terms)
                 count += np.bincount(np.unique(words.rows()[at] * len(terms) + number) % len(terms), minlength=len(terms))
-                total += rows.num_rows
-        yield pa.RecordBatch.from_pydict({"term": np.append(np.flatnonzero(count), -1), "n": np.append(count[count > 0], total)})
+        yield pa.RecordBatch.from_pydict({"term": np.flatnonzero(count), "n": count[count > 0]})
 
     found = docs.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
-    count, total = np.zeros(len(terms), np.int64), 0
+    count = np.zeros(len(terms), np.int64)
     for r in found:
-        if r.term < 0:
-            total = r.n
-        else:
-            count[r.term] = r.n
-    return count, total
+        count[r.term] = r.n
+    return count
 
 
 class _Chosen(NamedTuple):
@@ -161,9 +157,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` needs doc_id (integer) and text. Returns each document and item that match, with
     ``similarity``: the largest share of the item's words that one passage has in the same
     order. Case, punctuation and white space do not count. Null and empty texts match nothing.
-    An item made only of words that over a twentieth of the documents have must match within
-    twice its own length, as such words meet by chance in any longer passage. Repeated items
-    are reported under each id; rows without an id are left out.
+    Other words may stand between the item's, up to ``SPREAD`` times its length in all; how many
+    documents hold an item makes no difference. Repeated items are reported under each id; rows
+    without an id are left out.
     """
     spark = docs.sparkSession
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
@@ -175,10 +171,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _search(docs: DataFrame, items: _Items):
-    count, total = _document_counts(docs, items.terms)
-    common = count > max(2, COMMON * total)
-    reach = [len(w) if common[np.searchsorted(items.terms, w)].all() else items.stride for w in items.words]
-    shared = docs.sparkSession.sparkContext.broadcast((items, _rarest(items, count), reach))
+    reach = [min(items.stride, SPREAD * len(w)) for w in items.words]
+    shared = docs.sparkSession.sparkContext.broadcast((items, _rarest(items, _document_counts(docs, items.terms)), reach))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, chosen, reach = shared.value

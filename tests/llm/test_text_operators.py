@@ -141,6 +141,17 @@ def test_leaks_that_many_documents_hold_are_found(spark):
     assert found == {(0, 2)} | {(i, 1) for i in range(60) if i % 6 > 3}
 
 
+@pytest.mark.parametrize("holders", [1, 4, 20])
+def test_spread_leaks_are_found_however_many_documents_hold_them(spark, holders):
+    """Made-up documents with two other words between each two of the item's."""
+    item = prose(700, 30)
+    spread = lambda i: [w for own, a, b in zip(item, prose(710 + i, 30), prose(800 + i, 30)) for w in (own, a, b)]
+    texts = [[*prose(900 + i, 70), *(spread(i) if i < holders else []), *prose(1000 + i, 40)] for i in range(60)]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id for r in decontaminate.benchmark_matches(table, benchmark).collect()} == set(range(holders))
+
+
 def test_reworded_leak_among_words_of_other_items(spark):
     """A made-up passage in which one item's words are few among those of the other items."""
     items = [prose(600 + i, 16) for i in range(12)]
