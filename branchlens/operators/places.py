@@ -1,4 +1,4 @@
-"""Branches as places: one row for each, under its own bank, and the nearest one of another bank."""
+"""Branches as places: one row for each, under its own bank, links to the same one, and the nearest one of another bank."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchlens.functions import columns as C
+from branchlens.operators.graph import smallest_reached
 from branchlens.operators.joins import lookup_join
 
 EARTH_KM = 6371.0
@@ -15,6 +16,8 @@ DEEPEST = 20
 #: Levels between checkpoints of the search.
 _LEVELS_EACH = 5
 _AXES = ("x", "y", "z")
+#: Links to one branch are at most so far apart.
+SAME_KM = 0.1
 
 
 def place_name(url) -> Column:
@@ -70,6 +73,62 @@ def with_coordinates(branches: DataFrame) -> DataFrame:
     return branches.withColumns({"lat": part(1), "lon": part(2)}).where("abs(lat) <= 90 and abs(lon) <= 180")
 
 
+def _on_globe(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
+    """A point's place on a globe of radius 1, from its angles in radians."""
+    return F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
+
+
+def _km(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
+    """The distance over ground between two points given in radians."""
+    sine = lambda a, b: F.pow(F.sin((a - b) / 2), 2)
+    bent = sine(lat, other_lat) + F.cos(lat) * F.cos(other_lat) * sine(lon, other_lon)
+    return 2 * EARTH_KM * F.asin(F.sqrt(F.least(bent, F.lit(1.0))))
+
+
+def same_places(raw_branches: DataFrame, raw_reviews: DataFrame, banks: DataFrame) -> DataFrame:
+    """Every link that branches or reviews carry, with ``place_url``, one link that stands for its branch.
+
+    Two links lead to one branch if they lie within ``SAME_KM``, name the same bank, and their
+    names share at least half of all their words. That also joins what a third link connects.
+    ``place_url`` is the smallest listed link of the branch, or the smallest of all if none is
+    listed. ``reviews`` counts the link's own reviews.
+
+    Links that agree in bank, point and words are one spot, however many they are. Spots are
+    compared only with those of the same bank in their own or a neighbouring cell of the globe.
+    """
+    listed = raw_branches.where("branch_url is not null").select("branch_url", F.lit(True).alias("listed"), F.lit(0).cast("long").alias("reviews"))
+    reviewed = raw_reviews.where("branch_url is not null").groupBy("branch_url").agg(F.count("*").alias("reviews"))
+    urls = listed.union(reviewed.select("branch_url", F.lit(False), "reviews")).groupBy("branch_url").agg(
+        F.max("listed").alias("listed"), F.sum("reviews").alias("reviews")).checkpoint()
+
+    named = urls.select("branch_url", place_name("branch_url").alias("name"))
+    words = F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower("name"), F.lit(r"([\p{L}\p{N}_]+)"), 1)))
+    located = with_coordinates(named.withColumn("words", words)).join(banks_in_names(named, banks), "branch_url")
+    located = located.select("branch_url", "found", "lat", "lon", "words").checkpoint()
+    spot = ["found", "lat", "lon", "words"]
+    spots = located.groupBy(*spot).agg(F.min("branch_url").alias("spot"))
+
+    lat, lon = F.radians("lat"), F.radians("lon")
+    # A little wider than the limit, so that rounding never puts a pair two cells apart.
+    cells = [F.floor(v * (EARTH_KM / SAME_KM / 1.001)) for v in _on_globe(lat, lon)]
+    around = F.explode(F.array(*[F.lit(i) for i in (-1, 0, 1)]))
+    here = spots.select("found", "spot", "words", lat.alias("lat"), lon.alias("lon"), *[c.alias(a) for a, c in zip(_AXES, cells)])
+    near = here
+    for a in _AXES:
+        near = near.withColumn("_step", around).withColumn(a, F.col(a) + F.col("_step")).drop("_step")
+    near = near.select("found", *_AXES, *[F.col(c).alias(f"_{c}") for c in ("spot", "words", "lat", "lon")])
+    alike = 2 * F.size(F.array_intersect("words", "_words")) >= F.size(F.array_union("words", "_words"))
+    pairs = here.join(near, ["found", *_AXES]).where("spot < _spot").where(alike)
+    links = pairs.where(_km(F.col("lat"), F.col("lon"), F.col("_lat"), F.col("_lon")) <= SAME_KM)
+    roots = smallest_reached(links.select(F.col("spot").alias("a"), F.col("_spot").alias("b")))
+
+    members = lookup_join(located, spots, spot, "inner", salt_source="branch_url").select("branch_url", F.col("spot").alias("node"))
+    members = lookup_join(members, roots, ["node"], "left", salt_source="branch_url").select("branch_url", F.coalesce("root", "node").alias("place"))
+    placed = urls.join(members, "branch_url", "left").withColumn("place", F.coalesce("place", "branch_url"))
+    first = placed.groupBy("place").agg(F.min(F.struct(~F.col("listed"), "branch_url"))["branch_url"].alias("place_url"))
+    return lookup_join(placed, first, ["place"], "inner", salt_source="branch_url").select("branch_url", "place_url", "listed", "reviews")
+
+
 def _cell(level: int, prefix: str = "") -> Column:
     """The cube that holds a point when the cube around the globe is halved ``level`` times each way."""
     return F.struct(*[F.shiftright(prefix + a, DEEPEST - level).alias(a) for a in _AXES])
@@ -95,7 +154,7 @@ def nearest_competitor(branches: DataFrame) -> DataFrame:
     fields = ["branch_url", "bank_name", "rating"]
     rows = with_coordinates(branches).select(*fields, "lat", "lon").withColumn("bank", F.coalesce(F.concat(F.lit("="), F.col("bank_name")), F.lit("-")))
     lat, lon = F.radians("lat"), F.radians("lon")
-    on_globe = dict(zip(_AXES, (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))))
+    on_globe = dict(zip(_AXES, _on_globe(lat, lon)))
     grid = lambda v: F.least(F.floor((v + 1) * (1 << DEEPEST - 1)), F.lit((1 << DEEPEST) - 1)).cast("long")
     rows = rows.withColumns({a: grid(v) for a, v in on_globe.items()}).checkpoint()
     places = rows.select("bank", "lat", "lon", *_AXES).distinct()
@@ -121,9 +180,7 @@ def nearest_competitor(branches: DataFrame) -> DataFrame:
 
     near = targets.select(_cell(depth).alias("c"), F.col("bank").alias("_bank"), F.radians("lat").alias("_lat"), F.radians("lon").alias("_lon"), "found")
     met = places.withColumn("q", _cell(depth)).join(pairs, ["bank", "q"]).join(near, "c").where("bank <> _bank")
-    sine = lambda a, b: F.pow(F.sin((a - b) / 2), 2)
-    bent = sine(lat, F.col("_lat")) + F.cos(lat) * F.cos("_lat") * sine(lon, F.col("_lon"))
-    km = 2 * EARTH_KM * F.asin(F.sqrt(F.least(bent, F.lit(1.0))))
+    km = _km(lat, lon, F.col("_lat"), F.col("_lon"))
     best = met.groupBy("bank", "lat", "lon").agg(F.min(F.struct(km.alias("km"), "found")).alias("best"))
     return lookup_join(rows, best, ["bank", "lat", "lon"], "left", salt_source="branch_url").select(
         "branch_url", "bank_name", F.col("best.found.bank_name").alias("competitor_bank"), F.col("best.found.branch_url").alias("competitor_url"),

@@ -265,3 +265,36 @@ def unparsed_review_dates(valid_reviews: DataFrame) -> DataFrame:
         .groupBy(t.alias("date_text"))
         .agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("example_seq"))
     )
+
+
+USUAL_WEEKS = 12
+
+
+def volume_anomalies(raw_reviews: DataFrame) -> DataFrame:
+    """Each bank's collected reviews per Monday week, against what the ``USUAL_WEEKS`` before it brought.
+
+    ``expected`` is their median and ``spread`` 1.5 times the median distance from it, at least
+    its square root and 1. A week over three spreads away is 'low' or 'high'. Weeks without
+    reviews count as 0; the first weeks of all have nothing to be held against. Rows without a
+    readable ``scraped_at`` are left out.
+    """
+    week = F.trunc(C.parse_iso_local("scraped_at").cast("date"), "week")
+    found = raw_reviews.select("bank_name", week.alias("week_start")).where("week_start is not null")
+    found = found.groupBy("bank_name", "week_start").agg(F.count("*").alias("reviews")).persist()
+    first, last = found.agg(F.min("week_start"), F.max("week_start")).first()
+    weeks = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 7 days"))
+    empty = found.select("bank_name").distinct().select("bank_name", F.explode(weeks).alias("week_start"), F.lit(0).cast("long").alias("reviews"))
+    whole = found.union(empty).groupBy("bank_name", "week_start").agg(F.sum("reviews").alias("reviews"))
+
+    def median(values):
+        ordered = F.array_sort(values)
+        return (F.element_at(ordered, USUAL_WEEKS // 2) + F.element_at(ordered, USUAL_WEEKS // 2 + 1)) / F.lit(2.0)
+
+    before = F.collect_list("reviews").over(Window.partitionBy("bank_name").orderBy("week_start").rowsBetween(-USUAL_WEEKS, -1))
+    usual = whole.withColumn("_before", before).withColumn("expected", F.when(F.size("_before") == USUAL_WEEKS, median(F.col("_before"))))
+    apart = median(F.transform("_before", lambda n: F.abs(n - F.col("expected"))))
+    usual = usual.withColumn("spread", F.when(F.col("expected").isNotNull(), F.greatest(1.5 * apart, F.sqrt("expected"), F.lit(1.0))))
+    status = (F.when(F.col("expected").isNull(), F.lit(None).cast("string"))
+              .when(F.col("reviews") < F.col("expected") - 3 * F.col("spread"), "low")
+              .when(F.col("reviews") > F.col("expected") + 3 * F.col("spread"), "high").otherwise("normal"))
+    return usual.select("bank_name", "week_start", "reviews", "expected", "spread", status.alias("status"))

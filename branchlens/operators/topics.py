@@ -196,3 +196,54 @@ def assign_topics(model: LDAModel, features: DataFrame, k: int, id_col: str = "r
 
 
 SEGMENTS = [("positive", 10), ("negative", 10), (None, 15)]
+
+
+#: Topics less similar than this are never taken for one another.
+SAME_TOPIC = 0.5
+
+
+def best_pairs(similar: dict[tuple[int, int], float]) -> dict[int, int]:
+    """Pairs first with second members, each at most once, so that their similarities have the largest sum.
+
+    Each step adds one pair by the best chain of changed pairs. The input is one value for two
+    topics of two fits, so it is small.
+    """
+    partner: dict[int, int] = {}
+    while True:
+        gains = {a: (0.0, ()) for a in {a for a, _ in similar} - set(partner.values())}
+        best, better = (1e-12, ()), True
+        while better:
+            better = False
+            for (a, b), value in similar.items():
+                if a not in gains or partner.get(b) == a:
+                    continue
+                total, chain = gains[a][0] + value, (*gains[a][1], (a, b))
+                if b not in partner:
+                    best = max(best, (total, chain))
+                elif total - similar[partner[b], b] > gains.get(partner[b], (float("-inf"),))[0] + 1e-12:
+                    gains[partner[b]], better = (total - similar[partner[b], b], chain), True
+        if not best[1]:
+            return {a: b for b, a in partner.items()}
+        partner.update({b: a for a, b in best[1]})
+
+
+def match_topics(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Which topics of one fit continue in the next: both need topic_id and word_weights, as ``describe_topics`` gives.
+
+    Topics are compared by the cosine of their word weights and paired one to one. Those left
+    over have ended or are new.
+    """
+    def read(topics: DataFrame) -> DataFrame:
+        words = topics.select("topic_id", F.explode(F.from_json("word_weights", "map<string,double>")).alias("term", "weight"))
+        length = words.groupBy("topic_id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+        return words.join(length, "topic_id").select("topic_id", "term", (F.col("weight") / F.col("length")).alias("weight"))
+
+    old, new = read(previous).toDF("old", "term", "_weight"), read(current).toDF("new", "term", "weight")
+    alike = old.join(new, "term").groupBy("old", "new").agg(F.sum(F.col("weight") * F.col("_weight")).alias("similarity"))
+    similar = {(r.old, r.new): r.similarity for r in alike.where(F.col("similarity") >= SAME_TOPIC).collect()}
+    pairs = [(a, b, similar[a, b]) for a, b in best_pairs(similar).items()]
+    pairs = previous.sparkSession.createDataFrame(pairs, "previous_topic_id int, topic_id int, similarity double")
+    old = previous.select(F.col("topic_id").alias("previous_topic_id"), F.col("word_weights").alias("previous_word_weights"))
+    joined = old.join(pairs, "previous_topic_id", "left").join(current.select("topic_id", "word_weights"), "topic_id", "full")
+    status = F.when(F.col("topic_id").isNull(), "ended").when(F.col("previous_topic_id").isNull(), "new").otherwise("continued")
+    return joined.select("previous_topic_id", "topic_id", status.alias("status"), "similarity", "previous_word_weights", "word_weights")

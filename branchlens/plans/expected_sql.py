@@ -488,7 +488,33 @@ SELECT seq, bank_name, branch_name, branch_url, address, rating, review_count,
 FROM raw_branches WHERE branch_url IS NULL
 """
 
+VOLUME_ANOMALIES_SQL = f"""
+WITH found AS (
+  SELECT bank_name, CAST(date_trunc('week', {_iso('scraped_at')}) AS DATE) AS week_start FROM raw_reviews
+  WHERE {_iso('scraped_at')} IS NOT NULL
+),
+weeks AS (SELECT CAST(unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY)) AS DATE) AS week_start FROM found),
+counts AS (
+  SELECT b.bank_name, w.week_start,
+         (SELECT count(*) FROM found f WHERE f.bank_name IS NOT DISTINCT FROM b.bank_name AND f.week_start = w.week_start) AS reviews
+  FROM (SELECT DISTINCT bank_name FROM found) b, weeks w
+),
+usual AS (
+  SELECT *, list(reviews) OVER (PARTITION BY bank_name ORDER BY week_start ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING) AS before FROM counts
+),
+expecting AS (SELECT *, CASE WHEN len(before) = 12 THEN list_median(before) END AS expected FROM usual),
+spreading AS (
+  SELECT *, CASE WHEN expected IS NOT NULL
+                 THEN greatest(1.5 * list_median([abs(n - expected) FOR n IN before]), sqrt(expected), 1.0) END AS spread FROM expecting
+)
+SELECT bank_name, week_start, reviews, expected, spread,
+       CASE WHEN expected IS NULL THEN NULL WHEN reviews < expected - 3 * spread THEN 'low'
+            WHEN reviews > expected + 3 * spread THEN 'high' ELSE 'normal' END AS status
+FROM spreading
+"""
+
 ALL = {
+    "volume_anomalies": VOLUME_ANOMALIES_SQL,
     "review_history": REVIEW_HISTORY_SQL,
     "consolidate_branches": CONSOLIDATE_BRANCHES_SQL,
     "enrich_branches": ENRICH_BRANCHES_SQL,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from branchlens import schemas
 from branchlens.functions import columns as C
-from branchlens.operators import clean, extract, learned_sentiment, quality, sentiment, warehouse
+from branchlens.operators import clean, extract, learned_sentiment, quality, sentiment, topics, warehouse
 from branchlens.plans.layers import Layers
 from branchlens.session import DEFAULT_RUN_TS
 from branchlens.sources import files
@@ -43,6 +43,10 @@ def collect_run(pages: DataFrame, out_dir: str, run_ts: _dt.datetime = DEFAULT_R
     cards = extract.branch_cards(pages).persist()
     branches = extract.collect_branches(cards).persist()
     reviews = extract.collect_reviews(extract.review_cards_with_time(pages).persist(), branches).persist()
+    return {"raw_branches": branches, "raw_reviews": reviews, "paths": _write_final(branches, reviews, out_dir, run_ts)}
+
+
+def _write_final(branches: DataFrame, reviews: DataFrame, out_dir: str, run_ts: _dt.datetime) -> dict:
     paths = {
         "branches_csv": files.write_run_csv(branches, out_dir, files.BRANCHES_PREFIX, run_ts),
         "reviews_csv": files.write_run_csv(reviews, out_dir, files.REVIEWS_PREFIX, run_ts),
@@ -54,7 +58,67 @@ def collect_run(pages: DataFrame, out_dir: str, run_ts: _dt.datetime = DEFAULT_R
         os.path.join(out_dir, f"final_scraping_summary_{files.run_stamp(run_ts)}"),
         ["order", "_bank"],
     )
-    return {"raw_branches": branches, "raw_reviews": reviews, "paths": paths}
+    return paths
+
+
+def collect_by_bank(pages: DataFrame, root: str, run_ts: _dt.datetime = DEFAULT_RUN_TS, stop_after: int | None = None) -> DataFrame:
+    """Collect bank by bank and save after each, so that a stopped run loses at most one bank.
+
+    Banks follow each other as their first pages do. What is found so far are the folders
+    ``progress_<what>_<run stamp>`` below ``root``: each save adds one subfolder with its own
+    bank's rows and rewrites nothing. Only a save whose every part is written is recorded; called again with the same ``run_ts``,
+    the job goes on with the first bank that has none. The ``final_`` files are written once,
+    from the saves, and equal those of ``collect_run``. Progress rows carry the page and card
+    they come from; row numbers exist only over the whole run.
+
+    Returns a row for each bank: save_no, bank_name, branches, reviews, total_branches and
+    total_reviews. ``stop_after`` stops after so many banks (for drills of a restart).
+    """
+    spark, stamp = pages.sparkSession, files.run_stamp(run_ts)
+    store = TableStore(spark, os.path.join(root, "progress"), stamp)
+    banks = pages.groupBy("bank_name").agg(F.min("seq").alias("first")).orderBy("first").collect()  # a row for each bank
+    saved = {int(name.partition("-")[0]): name for name in store.finished_steps(stamp)}
+
+    def progress(what: str, name: str) -> str:
+        return os.path.join(root, f"progress_{what}_{stamp}", name)
+
+    def found(what: str, upto: int) -> DataFrame:
+        schema = spark.read.parquet(progress(f"found_{what}", saved[1])).schema
+        return spark.read.schema(schema).parquet(*[progress(f"found_{what}", saved[n]) for n in range(1, upto + 1)])
+
+    for number, bank in enumerate(banks, 1):
+        if number not in saved:
+            name, own = f"{number}-{_attempt()}", pages.where(F.col("bank_name").eqNullSafe(F.lit(bank.bank_name)))
+            saved[number] = name
+            extract.first_branch_cards(extract.branch_cards(own)).write.parquet(progress("found_branches", name))
+            branches = spark.read.parquet(progress("found_branches", name))
+            extract.branch_reviews(extract.review_cards_with_time(own), branches).write.parquet(progress("found_reviews", name))
+            reviews = spark.read.parquet(progress("found_reviews", name))
+            if not files.is_empty(branches):
+                files.write_csv(branches, progress("bank_branches", name))
+            if not files.is_empty(reviews):
+                files.write_csv(reviews, progress("bank_reviews", name))
+                files.write_json_lines(reviews, progress("bank_reviews", f"{name}.json"))
+            every = found("reviews", number)
+            if not files.is_empty(every):
+                lines = quality.collection_summary_lines(quality.collection_summary(found("branches", number), every))
+                files.write_text_lines(lines, progress("scraping_summary", name), ["order", "_bank"])
+            store.mark_finished(stamp, name)
+        if stop_after == number:
+            raise StepFailed(f"stopped after bank {number} of {len(banks)}")
+
+    rows, totals = [], (0, 0)
+    if banks and 0 not in saved:
+        branches = extract.number_branches(found("branches", len(banks))).persist()
+        reviews = extract.number_reviews(found("reviews", len(banks))).persist()
+        name = f"0-{_attempt()}"
+        _write_final(branches, reviews, os.path.join(root, f"final-{name}"), run_ts)
+        store.mark_finished(stamp, name)
+    for number, bank in enumerate(banks, 1):
+        own = [spark.read.parquet(progress(f"found_{what}", saved[number])).count() for what in ("branches", "reviews")]
+        totals = (totals[0] + own[0], totals[1] + own[1])
+        rows.append((number, bank.bank_name, *own, *totals))
+    return spark.createDataFrame(rows, "save_no int, bank_name string, branches long, reviews long, total_branches long, total_reviews long")
 
 
 # Enrichment and cleaning ----------------------------------------------------------
@@ -233,6 +297,13 @@ def topic_job(store: TableStore, stop_words: DataFrame, lemmas: DataFrame,
     return {"topics": n_new, "topics_all_runs": n_all, "review_topics": n_assigned}
 
 
+def compare_topic_runs(store: TableStore, previous: _dt.datetime, current: _dt.datetime, segment: str = "all") -> DataFrame:
+    """Which stored topics of one run continue in another, are new or have ended; nothing is fitted again."""
+    stored = store.read("analytics", "topics", any_run=True).where(F.col("sentiment_filter") == segment)
+    of = lambda run_ts: stored.where(F.col("created_at") == C.ts_literal(run_ts))
+    return topics.match_topics(of(previous), of(current))
+
+
 # Warehouse -------------------------------------------------------------------------
 
 def warehouse_job(store: TableStore, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> dict:

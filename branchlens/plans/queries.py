@@ -59,8 +59,12 @@ def normalize_review_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned reviews: valid text, refreshed addresses, normalised dates."""
-    return _layers(spark, data_dir).reviews_cleaned
+    """Save the collected tables as a run's files, clean the newest run, and return the reviews that it wrote."""
+    l, folder = _layers(spark, data_dir), scratch_path(spark, "cleaning")
+    files.write_run_csv(l.raw_branches, folder, files.BRANCHES_PREFIX, l.run_ts)
+    files.write_run_csv(l.raw_reviews, folder, files.REVIEWS_PREFIX, l.run_ts)
+    lookup = files.address_map_to_json(l.address_map, f"{folder}/url_address_mapping")
+    return jobs.cleaning_job(spark, folder, f"{folder}/cleaned", lookup)["reviews_cleaned"]
 
 
 def stage_branches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +152,11 @@ def collect_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.collect_reviews(extract.review_cards_with_time(pages).persist(), branches)
 
 
+def collect_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect bank by bank with a progress save after each; returns what each save added and held."""
+    return jobs.collect_by_bank(_layers(spark, data_dir).table("saved_pages"), scratch_path(spark, "by-bank"))
+
+
 def search_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each saved bank-and-city search returned."""
     pages = _layers(spark, data_dir).table("saved_pages")
@@ -227,6 +236,11 @@ def check_review_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_review_count(_layers(spark, data_dir).facts_without_topics)
 
 
+def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which a bank's collection brought far fewer or far more reviews than before."""
+    return quality.volume_anomalies(_layers(spark, data_dir).raw_reviews)
+
+
 # Text analytics -------------------------------------------------------------
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,6 +295,19 @@ def topic_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return _layers(spark, data_dir).topics
 
 
+def topic_succession(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the topics of all reviews with and without the latest day's, store both, and match them."""
+    now = _layers(spark, data_dir)
+    week_ago = Layers(spark, data_dir, now.run_ts - _dt.timedelta(days=7))
+    day = F.to_date("scraped_at")
+    latest = now.stg_reviews.agg(F.max(day)).first()[0]
+    week_ago.__dict__["stg_reviews"] = now.stg_reviews.where(F.coalesce(day < F.lit(latest).cast("date"), F.lit(True)))
+    store = TableStore(spark, scratch_path(spark, "topic-runs"))
+    fits = [l.topic_fit(None, 15).describe() for l in (week_ago, now)]
+    store.replace(fits[0].unionByName(fits[1]), "analytics", "topics")
+    return jobs.compare_topic_runs(store, week_ago.run_ts, now.run_ts)
+
+
 def reviews_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged reviews with sentiment scores and topic assignment."""
     return _layers(spark, data_dir).reviews_enriched
@@ -380,6 +407,14 @@ def consolidate_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("cleaned", "branches")
 
 
+def same_place_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write which links lead to the same branch as a table; returns that table."""
+    l = _layers(spark, data_dir)
+    store = TableStore(spark, scratch_path(spark, "same-places"))
+    store.replace(places.same_places(l.raw_branches, l.raw_reviews, l.table("banks")), "cleaned", "place_links")
+    return store.read("cleaned", "place_links")
+
+
 def nearest_competitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's nearest branch of another bank, its distance and the difference in rating."""
     return places.nearest_competitor(consolidate_branches(spark, data_dir))

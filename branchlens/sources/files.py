@@ -28,6 +28,8 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# Stands for a quoted empty field while a file is read, which Spark else takes for NULL.
+_EMPTY = "\x1aempty"
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -54,8 +56,10 @@ def write_csv(df: DataFrame, path: str) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """Read a header CSV file or directory with a declared schema."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schemas.struct(ddl)).csv(path)
+    """Read a header CSV file or directory with a declared schema; NULL and the empty text stay apart."""
+    rows = spark.read.options(**CSV_READ_OPTIONS, emptyValue=_EMPTY).schema(schemas.struct(ddl)).csv(path)
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
 def write_json_lines(df: DataFrame, path: str) -> str:
@@ -139,15 +143,10 @@ def read_address_map(spark: SparkSession, path: str) -> DataFrame:
 
     A JSON null, or a bare ``NaN`` (read as the string "NaN"), becomes NULL.
     """
+    line = spark.read.text(path).where(F.trim("value") != "").select("value").first()
+    if line is None or '"url"' in line["value"]:
+        return spark.read.schema("url string, address string").json(path)
+    # A single object has to be read as a whole. A bare NaN value (not valid JSON) stands for a missing address.
     text = spark.read.text(path, wholetext=True)
-    # A bare NaN value (not valid JSON) stands for a missing address.
-    first = text.select(
-        F.regexp_replace(F.ltrim("value"), r":\s*NaN\s*([,}])", ": null$1").alias("v")
-    ).where(F.length("v") > 0)
-    as_object = first.where(F.col("v").startswith("{") & ~F.col("v").contains("\"url\"")).select(
-        F.explode(F.from_json("v", "map<string,string>")).alias("url", "address")
-    )
-    records = spark.read.schema("url string, address string").json(path)
-    is_object = as_object.limit(1).count() > 0
-    out = as_object if is_object else records
-    return out.select("url", "address")
+    whole = F.regexp_replace("value", r":\s*NaN\s*([,}])", ": null$1")
+    return text.select(F.explode(F.from_json(whole, "map<string,string>")).alias("url", "address"))

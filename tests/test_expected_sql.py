@@ -16,7 +16,8 @@ def test_matches_duckdb(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["stage_reviews", "dim_bank", "dim_branch", "update_addresses",
                                   "validate_raw_reviews", "dedup_reviews", "cleaning_audit",
-                                  "reviewer_bursts", "branch_rating_trend", "review_history", "consolidate_branches"])
+                                  "reviewer_bursts", "branch_rating_trend", "review_history", "consolidate_branches",
+                                  "clean_reviews", "volume_anomalies"])
 def test_matches_duckdb_on_odd_rows(spark, odd, name):
     df = getattr(queries, name)(spark, odd)
     assert_same(df, odd, expected_sql.ALL[name])

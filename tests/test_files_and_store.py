@@ -31,7 +31,7 @@ def test_csv_round_trip_keeps_hard_text(spark):
     assert back[2]["branch_address"] == "  padded  " and back[2]["reviewer_name"] == "سامي"
     assert back[2]["review_text"] == "خدمة 👍 très bien"
     assert back[2]["rating"] != back[2]["rating"]
-    assert back[2]["review_date"] in ("", None) and back[3]["review_text"] is None
+    assert back[2]["review_date"] == "" and back[3]["review_text"] is None
 
 
 def test_locate_newest_run(spark):
