@@ -19,10 +19,10 @@ import uuid
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -51,17 +51,27 @@ class WordEncoder:
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian integers of ``dtype``."""
-        words = [t.replace("\n", " ").split(" ") for t in texts]
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
+        """The ids of each text as little-endian integers of ``dtype``; a null text has none."""
+        split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
         if len(self._known) > REMEMBERED:
             self._known.clear()
-        new = list(set(chain.from_iterable(words)).difference(self._known))
+        new = [w for w in distinct if w not in self._known]
         kind = "H" if self.dtype.itemsize == 2 else "I"
         for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self._known[word] = array(kind, found.ids).tobytes()
-        known = self._known.__getitem__
-        return [b"".join(map(known, w)) for w in words]
+        each = [self._known[w] for w in distinct]
+        size = np.fromiter(map(len, each), "i8", len(each)) // self.dtype.itemsize
+        first, word = np.cumsum(size) - size, words.indices.to_numpy()
+        # Where each word's ids end in the texts, and from there where they lie among the distinct words'.
+        ends = np.cumsum(size[word])
+        source = np.repeat(first[word] - ends + size[word], size[word]) + np.arange(size[word].sum())
+        ids = np.frombuffer(b"".join(each), self.dtype)[source].tobytes()
+        offsets = np.asarray(split.offsets)
+        cuts = (np.append(0, ends)[offsets - offsets[0]] * self.dtype.itemsize).tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 @lru_cache(2)
@@ -123,7 +133,7 @@ def write_sequences(docs: DataFrame, tokenizer_json: str, folder: str, length: i
                     stream = store.open_output_stream(path)
                     sink = pa.ipc.new_file(stream, _schema(length, encoder.dtype))
                 found, held = [left], len(left) // size
-                for doc_id, ids in zip(doc_ids[at:], encoder.encode([t or "" for t in texts.slice(at, share).to_pylist()])):
+                for doc_id, ids in zip(doc_ids[at:], encoder.encode(texts.slice(at, share))):
                     found += [ids, end]
                     held += len(ids) // size + 1
                     n_tokens += len(ids) // size + 1
