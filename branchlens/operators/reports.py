@@ -268,9 +268,13 @@ def complaint_terms(terms: DataFrame, top: int = 20) -> DataFrame:
     ``terms`` has one row per review: bank_name and processed_text. Only counts per bank and
     term are compared; both shares come from the same count.
     """
-    sizes = terms.groupBy("bank_name").agg(F.count(F.lit(1)).alias("_size"))
     words = F.array_distinct(F.regexp_extract_all("processed_text", F.lit(C.TERM_PATTERN), 0))
-    counts = terms.select("bank_name", F.explode(words).alias("term")).groupBy("bank_name", "term").agg(F.count(F.lit(1)).alias("reviews"))
+    # The NULL after each review's words counts the review itself, so the texts are read once for both counts.
+    marked = F.concat(F.coalesce(words, F.array().cast("array<string>")), F.array(F.lit(None).cast("string")))
+    counted = terms.select("bank_name", F.explode(marked).alias("term")).groupBy("bank_name", "term").agg(
+        F.count(F.lit(1)).alias("reviews")).persist()
+    sizes = counted.where("term IS NULL").select("bank_name", F.col("reviews").alias("_size"))
+    counts = counted.where("term IS NOT NULL")
     total = sizes.agg(F.sum("_size")).first()[0] or 0
     counts = lookup_join(counts, sizes, ["bank_name"], "inner")
     elsewhere, others = F.sum("reviews").over(Window.partitionBy("term")) - F.col("reviews"), F.lit(total) - F.col("_size")

@@ -1,6 +1,6 @@
 """Texts are read once per row, also where a later filter or join moves below the step that reads them."""
 
-from branchlens.operators import topics
+from branchlens.operators import sentiment, topics
 
 
 def readings(df) -> int:
@@ -14,3 +14,13 @@ def test_terms_are_extracted_once_per_review(spark):
     counts = topics.doc_term_counts(terms, vocabulary)
     assert readings(counts) == 1
     assert [tuple(r) for r in counts.collect()] == [(1, "agence service", 0, 1)]
+
+
+def test_a_filter_on_labels_does_not_multiply_the_scoring(spark):
+    reviews = spark.createDataFrame([(1, "service very bad", 1.0), (2, "good service here", 5.0)], "id bigint, review_text string, rating double")
+    lexicon = spark.createDataFrame(
+        [("bad", -0.7, 0.6, 1.0, False), ("good", 0.7, 0.6, 1.0, False), ("very", 0.0, 0.0, 1.3, True)],
+        "word string, polarity double, subjectivity double, intensity double, is_modifier boolean")
+    negative = sentiment.scored_reviews(reviews.repartition(2), lexicon).where("sentiment_label = 'negative'")
+    assert readings(negative) <= 4  # the filter, the label and the two scores
+    assert [(r["id"], r["polarity_score"]) for r in negative.collect()] == [(1, -0.91)]
