@@ -1,5 +1,6 @@
 """Texts are read once per row, also where a later filter or join moves below the step that reads them."""
 
+from branchlens.functions import columns as C
 from branchlens.operators import sentiment, topics
 
 
@@ -24,3 +25,11 @@ def test_a_filter_on_labels_does_not_multiply_the_scoring(spark):
     negative = sentiment.scored_reviews(reviews.repartition(2), lexicon).where("sentiment_label = 'negative'")
     assert readings(negative) <= 4  # the filter, the label and the two scores
     assert [(r["id"], r["polarity_score"]) for r in negative.collect()] == [(1, -0.91)]
+
+
+def test_letters_are_not_listed_to_count_three(spark):
+    texts = ["abc", "a1b", "1a-2b é c", "", None, "ab\ncd"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string").repartition(2)
+    valid = df.where(C.is_valid_review_text("text"))
+    assert "regexp_count" not in str(valid._jdf.queryExecution().analyzed()) and readings(valid) == 0
+    assert {r["text"] for r in valid.collect()} == {"abc", "1a-2b é c", "ab\ncd"}
