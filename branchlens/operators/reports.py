@@ -218,8 +218,8 @@ def reviewer_bursts(stg_reviews: DataFrame, min_branches: int = 2) -> DataFrame:
     """Named reviewers whose reviews dated in one week span several branch URLs.
 
     A week starts on Monday. Counts are per (reviewer, week), so a prolific
-    reviewer is split across weeks; the distinct counts are planned by Spark as a
-    partial aggregation on (reviewer, week, branch) before the shuffle.
+    reviewer is split across weeks. Reviews are first counted per branch: the distinct
+    counts copy their input rows, and would work out names and weeks anew for each copy.
     """
     r = stg_reviews.select(
         C.strip_ws("reviewer_name").alias("reviewer"), "branch_url", "bank_name",
@@ -228,8 +228,9 @@ def reviewer_bursts(stg_reviews: DataFrame, min_branches: int = 2) -> DataFrame:
         F.col("reviewer").isNotNull() & ~F.col("reviewer").isin(*SKIPPED_REVIEWERS)
         & F.col("week_start").isNotNull()
     )
-    g = r.groupBy("reviewer", "week_start").agg(
-        F.count(F.lit(1)).alias("reviews"),
+    visits = r.groupBy("reviewer", "week_start", "branch_url", "bank_name").agg(F.count(F.lit(1)).alias("reviews"))
+    g = visits.groupBy("reviewer", "week_start").agg(
+        F.sum("reviews").alias("reviews"),
         F.count_distinct("branch_url").alias("branches"),
         F.count_distinct("bank_name").alias("banks"),
     )

@@ -1,7 +1,9 @@
 """Texts are read once per row, also where a later filter or join moves below the step that reads them."""
 
+import datetime as dt
+
 from branchlens.functions import columns as C
-from branchlens.operators import sentiment, topics
+from branchlens.operators import clean, reports, sentiment, topics
 
 
 def readings(df) -> int:
@@ -33,3 +35,16 @@ def test_letters_are_not_listed_to_count_three(spark):
     valid = df.where(C.is_valid_review_text("text"))
     assert "regexp_count" not in str(valid._jdf.queryExecution().analyzed()) and readings(valid) == 0
     assert {r["text"] for r in valid.collect()} == {"abc", "1a-2b é c", "ab\ncd"}
+
+
+def test_a_week_filter_does_not_multiply_the_reading_of_dates(spark):
+    reviews = spark.createDataFrame(
+        [(i, "Bank", "Branch", f"u{i % 2}", "Sara", "good service", when, "2025-06-04T10:00:00", 4.0)
+         for i, when in enumerate(["2 days ago", "a day ago", "3 weeks ago", None, "an hour ago"])],
+        "seq bigint, bank_name string, branch_name string, branch_url string, reviewer_name string, review_text string, "
+        "review_date string, scraped_at string, rating double").repartition(2)
+    dated = clean.normalize_review_dates(reviews)
+    bursts = reports.reviewer_bursts(dated)
+    # The number and the unit, each for the week and for the filter on it.
+    assert str(bursts._jdf.queryExecution().optimizedPlan()).count("regexp_extract(") <= 4
+    assert [tuple(r) for r in bursts.collect()] == [("Sara", dt.date(2025, 6, 2), 4, 2, 1)]
