@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pyarrow as pa
+
 from branchlens.functions import html as H
 from branchlens.operators import extract as X
 
@@ -112,3 +114,16 @@ def test_search_targets(spark):
     assert {r["query"] for r in got} >= {"Bank  A Fès Morocco", "Crédit B Rabat Morocco"}
     none = X.search_targets(banks, spark.createDataFrame([], "city string")).collect()
     assert [(r["city"], r["query"]) for r in sorted(none)] == [(None, "Bank  A Morocco"), (None, "Crédit B Morocco")]
+
+
+def test_rows_leave_a_task_after_a_few_pages():
+    class Pages:  # stands for a table: hands back the function that its tasks would run
+        def mapInArrow(self, run, schema):
+            return run
+
+    seen = []
+    run = X._parsed(Pages(), "seq bigint, html string", lambda seq, html: seen.append(seq) or [(seq, html)] * 2)
+    found = run(iter([pa.RecordBatch.from_pydict({"seq": range(1000), "html": ["<p>"] * 1000})]))
+    first = next(found).num_rows
+    assert first == 2 * len(seen) and len(seen) <= 100
+    assert first + sum(b.num_rows for b in found) == 2000 and seen == list(range(1000))
