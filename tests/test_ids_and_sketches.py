@@ -146,3 +146,25 @@ def test_earlier_copies_among_variants_of_a_template(spark, monkeypatch):
         monkeypatch.setattr(sketches, "BLOCK", block)
         found = {x.review_id: x.copy_of for x in sketches.earlier_copies(df, bands=20, rows=1).collect()}
         assert found == expected and len(expected) > 20
+
+
+def test_large_lookup_joins_read_and_join_no_more_than_needed(spark):
+    from branchlens.operators.joins import lookup_join
+
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(seq):
+        read.add(1)
+        return f"k{seq % 7}"
+
+    big = spark.range(100).select(F.col("id").alias("seq"), counted("id").alias("key"))
+    lookup = spark.createDataFrame([(f"k{i}", i) for i in range(5)] + [(None, 8), (None, 9)], "key string, value int")
+    joined = lookup_join(big, lookup, ["key"], "left", max_broadcast_rows=0, salt_source="seq", sample_fraction=1.0)
+    assert read.value == 100
+    assert joined.where("value is null").count() == sum(i % 7 > 4 for i in range(100))
+    # Only the mark of the hot keys is still joined when nobody reads the lookup.
+    assert joined.select("seq")._jdf.queryExecution().optimizedPlan().toString().count("Join ") <= 1
+    assert joined.select("seq").count() == 100
+    twice = lookup_join(big, lookup.union(lookup), ["key"], "left", max_broadcast_rows=0, salt_source="seq", sample_fraction=1.0)
+    assert twice.select("seq").count() == 100 + sum(i % 7 <= 4 for i in range(100))
