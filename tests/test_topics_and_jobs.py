@@ -79,3 +79,22 @@ def test_load_staging_reports_rows(spark, tiny):
     got = {r["table_name"]: r["row_count"] for r in queries.load_staging(spark, tiny).collect()}
     assert got["stg_reviews"] == Layers(spark, tiny).reviews_cleaned.count()
     assert got["stg_branches"] == read_table(spark, tiny, "raw_branches").count()
+
+
+def test_topics_are_inferred_once_for_all_readers(spark, monkeypatch):
+    inferred = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def topic(number):
+        inferred.add(1)
+        return number % 3
+
+    class Fit:
+        def assignments(self):
+            return spark.range(20).select(F.col("id").alias("review_id"), topic("id").alias("primary_topic"))
+
+    layers = Layers(spark)
+    monkeypatch.setattr(layers, "topic_fit", lambda label, k: Fit())
+    assert [layers.review_topics.agg(F.sum("primary_topic")).first()[0] for _ in range(2)] == [19, 19]
+    assert inferred.value == 20
+    layers.review_topics.unpersist()
